@@ -16,6 +16,7 @@ from quarry.operators.ordering import with_position
 from quarry.session import run_folder, run_namespace
 from quarry.sources import catalog, cells, logs
 from quarry.sources.tables import read_table
+from quarry.streaming import pipelines
 
 DEFAULT_YEAR_SHOP = 2019
 DEFAULT_YEAR_FLEET = 2020
@@ -527,3 +528,61 @@ def stream_topic_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Messages delivered to each subscriber."""
     f = read_table(spark, root, "feed")
     return feed.topic_delivery(feed.subscriptions(f), feed.publications(f))
+
+
+# --- streams -----------------------------------------------------------------------------
+# Each stream job reads its table's files in ``root`` as a file stream, runs to the end of the
+# input, then starts again from the same checkpoint: the restart must find nothing new and
+# change nothing, which the returned result reflects.
+
+
+def _twice(run, spark: SparkSession, root: str, job: str, glob: str, **kw) -> DataFrame:
+    work = run_folder(spark, job)
+    run(spark, root, work, glob, **kw)
+    return run(spark, root, work, glob, **kw)
+
+
+def stream_ingest_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The feed streamed into a table, one row per message."""
+    return _twice(pipelines.ingest_feed, spark, root, "stream_ingest_feed", "feed.parquet")
+
+
+def stream_window_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Per 4-second window: points, points inside the unit circle and four times their share."""
+    return _twice(pipelines.window_ratio, spark, root, "stream_window_ratio", "feed.parquet")
+
+
+def stream_smoothed_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """The halving-smoothed window ratio over every window from the first to the last."""
+    return _twice(pipelines.smoothed_ratio, spark, root, "stream_smoothed_ratio", "feed.parquet")
+
+
+def stream_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent hashtags of every one-second window."""
+    return _twice(pipelines.top_hashtags, spark, root, "stream_top_hashtags", "feed.parquet")
+
+
+def stream_top_hashtags_sliding(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent hashtags of every 20-second window starting each 3 seconds."""
+    return _twice(
+        pipelines.top_hashtags, spark, root, "stream_top_hashtags_sliding", "feed.parquet",
+        size="20 seconds", slide="3 seconds",
+    )
+
+
+def hashtag_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Running total of every hashtag over the feed."""
+    return _twice(pipelines.hashtag_totals, spark, root, "hashtag_totals", "feed.parquet")
+
+
+def stream_hit_parade(spark: SparkSession, root: str) -> DataFrame:
+    """The hit parade kept by a stream over the listening log."""
+    return _twice(pipelines.hit_parade, spark, root, "stream_hit_parade", "listen_log.parquet")
+
+
+def stream_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per-category revenue kept by a stream over the shop log."""
+    return _twice(
+        pipelines.revenue_by_category, spark, root, "stream_revenue_by_category",
+        "shop_log.parquet",
+    )

@@ -26,6 +26,7 @@ def spark(scratch: str) -> SparkSession:
         SparkSession.builder.master("local[8]")
         .appName("quarry-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
