@@ -23,7 +23,9 @@ def create_table_if_missing(
     Returns the catalog's view of the table: ``namespace, table, created`` where ``created``
     tells whether this call made it.
     """
-    existed = spark.catalog.tableExists(table, namespace)
+    existed = spark.catalog.databaseExists(namespace) and spark.catalog.tableExists(
+        f"{namespace}.{table}"
+    )
     ns_clause = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{ns_clause}")
     spark.sql(
@@ -44,7 +46,7 @@ def drop_table_and_empty_namespace(spark: SparkSession, namespace: str, table: s
             [(namespace, table, False, False)],
             "namespace string, table string, table_dropped boolean, namespace_dropped boolean",
         )
-    existed = spark.catalog.tableExists(table, namespace)
+    existed = spark.catalog.tableExists(f"{namespace}.{table}")
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
     ns_dropped = False
     if not spark.catalog.listTables(namespace):
