@@ -23,8 +23,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_trailing_spaces(c: Column | str) -> Column:
-    """Remove trailing U+0020 spaces only; tabs and carriage returns stay."""
-    return F.regexp_replace(_col(c), r" +\z", "")
+    """Remove trailing U+0020 spaces only; tabs and carriage returns stay (Spark's ``rtrim``)."""
+    return F.rtrim(_col(c))
 
 
 def split_fields(c: Column | str) -> Column:
@@ -60,3 +60,17 @@ def finite_double_or_null(c: Column | str) -> Column:
 def code_point_length(c: Column | str) -> Column:
     """Number of Unicode code points (Spark's ``length`` counts code points, not UTF-16 units)."""
     return F.length(_col(c))
+
+
+def keep_rows(df, flag: str, keep: bool = True):
+    """Rows of ``df`` whose boolean column ``flag`` is ``keep``, with ``flag`` dropped.
+
+    A plain ``where`` on a parsed column is pushed below the projection that parses, so the
+    optimizer would split and match each line once for the filter and again for the columns.
+    Passing each row through a zero-or-one element array keeps the parse to one evaluation
+    per row and still runs inside the same stage.
+    """
+    cols = [c for c in df.columns if c != flag]
+    wanted = F.col(flag) if keep else ~F.col(flag)
+    one = F.array(F.struct(*[F.col(c) for c in cols], wanted.alias("_keep")))
+    return df.select(F.inline(F.filter(one, lambda r: r["_keep"]))).drop("_keep")

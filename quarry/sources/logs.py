@@ -10,13 +10,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import field, int64_or_null, split_fields
+from quarry.functions.text import field, int64_or_null, keep_rows, split_fields
 
 LISTEN_COLUMNS = ["line_no", "user_id", "track_id", "local_plays", "radio_plays", "skips"]
 SHOP_COLUMNS = ["line_no", "date", "year", "store", "price", "product", "category"]
 QUARANTINE_COLUMNS = ["line_no", "src", "line"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer partitions than cores.
+
+    A log stored as a few large, unsplittable files would otherwise be parsed by a few tasks.
+    Large inputs scan into many partitions already and are left as they are, so no shuffle is
+    added where the data is big.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_listen_lines(log: DataFrame) -> DataFrame:
     """Add the typed play columns and ``is_valid`` to a listening log.
 
@@ -25,7 +40,9 @@ def parse_listen_lines(log: DataFrame) -> DataFrame:
     must be base-10 integers that fit 64 bits. Null lines are invalid.
     """
     f = split_fields("line")
-    parsed = log.select("line_no", "src", "line", f.alias("_f"))
+    parsed = spread(log.select("line_no", "src", "line")).select(
+        "line_no", "src", "line", f.alias("_f")
+    )
     local, radio, skips = (int64_or_null(field(F.col("_f"), i)) for i in (3, 4, 5))
     valid = (
         F.col("line").isNotNull()
@@ -47,7 +64,7 @@ def parse_listen_lines(log: DataFrame) -> DataFrame:
 
 def valid_listens(log: DataFrame) -> DataFrame:
     """Valid listening-log lines as typed plays, repeats kept."""
-    return parse_listen_lines(log).where("is_valid").select(*LISTEN_COLUMNS)
+    return keep_rows(parse_listen_lines(log), "is_valid").select(*LISTEN_COLUMNS)
 
 
 def shop_validity(fields: Column, price: Column) -> Column:
@@ -67,7 +84,9 @@ def parse_shop_lines(log: DataFrame) -> DataFrame:
     year, kept as text), and the price must be a base-10 integer that fits 64 bits.
     """
     f = split_fields("line")
-    parsed = log.select("line_no", "src", "line", f.alias("_f"))
+    parsed = spread(log.select("line_no", "src", "line")).select(
+        "line_no", "src", "line", f.alias("_f")
+    )
     fields = F.col("_f")
     price = int64_or_null(field(fields, 3))
     date = field(fields, 1)
@@ -86,12 +105,12 @@ def parse_shop_lines(log: DataFrame) -> DataFrame:
 
 def valid_sales(log: DataFrame) -> DataFrame:
     """Valid shop-log lines as typed sales, repeated lines kept."""
-    return parse_shop_lines(log).where("is_valid").select(*SHOP_COLUMNS)
+    return keep_rows(parse_shop_lines(log), "is_valid").select(*SHOP_COLUMNS)
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Invalid lines of a parsed log, with their raw text."""
-    return parsed.where(~F.col("is_valid")).select(*QUARANTINE_COLUMNS)
+    return keep_rows(parsed, "is_valid", keep=False).select(*QUARANTINE_COLUMNS)
 
 
 def ingest_log(parsed: DataFrame, folder: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
