@@ -24,13 +24,16 @@ from quarry.session import cut_lineage
 ROW_COLUMNS = ["i", "values"]
 
 
-def parse_matrix_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_matrix_lines(
+    lines: DataFrame, partitions: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Parse ``matrix, row_no, line`` text rows into (matrices, malformed report).
 
     Cells are split at every single space after trailing spaces are removed, and each must be
     a base-10 integer that fits 64 bits. A matrix is well formed when every line parses and all
     lines have the same number of cells; otherwise none of its rows are returned and it is
-    listed in the report with the reason.
+    listed in the report with the reason. With ``partitions``, the rows are range partitioned
+    by (matrix, i) into that many partitions, so each partition holds consecutive rows.
     """
     fields = F.split(strip_trailing_spaces("line"), " ", -1)
     parsed = lines.select(
@@ -51,6 +54,8 @@ def parse_matrix_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     health = health.withColumn("reason", reason)
     good = health.where(F.col("reason").isNull()).select("matrix")
     matrices = parsed.join(good, "matrix", "left_semi").select("matrix", *ROW_COLUMNS)
+    if partitions:
+        matrices = matrices.repartitionByRange(partitions, "matrix", "i")
     report = health.where(F.col("reason").isNotNull()).select(
         "matrix", "reason", "bad_lines", "min_cells", "max_cells"
     )

@@ -227,7 +227,11 @@ def _plays(spark: SparkSession, root: str) -> DataFrame:
 def ingest_listen_log(spark: SparkSession, root: str) -> DataFrame:
     """Validate the log; store valid plays as a typed table and bad lines in a quarantine."""
     parsed = logs.parse_listen_lines(read_table(spark, root, "listen_log"))
-    valid, _ = logs.ingest_log(parsed, run_folder(spark, "listen_log"), logs.LISTEN_COLUMNS)
+    namespace, folder = run_namespace(spark, "listen_log")
+    valid, _, counts = logs.ingest_log(
+        parsed, f"{folder}/lines", logs.LISTEN_COLUMNS, namespace, "listen_log"
+    )
+    catalog.create_table_as(counts, f"{namespace}.listen_log_counts")
     return valid
 
 
@@ -455,7 +459,11 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
 def ingest_shop_log(spark: SparkSession, root: str) -> DataFrame:
     """Validate the shop log; store valid sales typed and bad lines in a quarantine."""
     parsed = logs.parse_shop_lines(read_table(spark, root, "shop_log"))
-    valid, _ = logs.ingest_log(parsed, run_folder(spark, "shop_log"), logs.SHOP_COLUMNS)
+    namespace, folder = run_namespace(spark, "shop_log")
+    valid, _, counts = logs.ingest_log(
+        parsed, f"{folder}/lines", logs.SHOP_COLUMNS, namespace, "shop_log"
+    )
+    catalog.create_table_as(counts, f"{namespace}.shop_log_counts")
     return valid
 
 
@@ -537,9 +545,7 @@ def stream_topic_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _twice(run, spark: SparkSession, root: str, job: str, glob: str, **kw) -> DataFrame:
-    work = run_folder(spark, job)
-    run(spark, root, work, glob, **kw)
-    return run(spark, root, work, glob, **kw)
+    return run(spark, root, run_folder(spark, job), glob, restarts=1, **kw)
 
 
 def stream_ingest_feed(spark: SparkSession, root: str) -> DataFrame:

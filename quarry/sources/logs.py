@@ -113,12 +113,16 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return keep_rows(parsed, "is_valid", keep=False).select(*QUARANTINE_COLUMNS)
 
 
-def ingest_log(parsed: DataFrame, folder: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Write a parsed log once, split by validity, and return (valid table, quarantine table).
+def ingest_log(
+    parsed: DataFrame, folder: str, columns: list[str], namespace: str | None = None,
+    name: str = "log",
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write a parsed log once, split by validity; return (valid, quarantine, counts).
 
     One scan and one write: rows are stored partitioned by ``status`` (``valid`` or
     ``quarantined``), and each side is then a partition folder, so reading one never touches
-    the other's files.
+    the other's files. With ``namespace``, both sides are also registered as catalog tables
+    ``<name>_valid`` and ``<name>_quarantine``. ``counts`` has one row per status.
     """
     spark = parsed.sparkSession
     typed = [c for c in columns if c not in QUARANTINE_COLUMNS]
@@ -135,4 +139,9 @@ def ingest_log(parsed: DataFrame, folder: str, columns: list[str]) -> tuple[Data
     stored = spark.read.parquet(folder)
     valid = stored.where(F.col("status") == "valid").select(*columns)
     bad = stored.where(F.col("status") == "quarantined").select(*QUARANTINE_COLUMNS)
-    return valid, bad
+    if namespace is not None:
+        for side in ("valid", "quarantined"):
+            table = f"`{namespace}`.`{name}_{'valid' if side == 'valid' else 'quarantine'}`"
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}/status={side}'")
+    counts = stored.groupBy("status").agg(F.count(F.lit(1)).alias("n_lines"))
+    return valid, bad, counts

@@ -48,11 +48,13 @@ def run_partials(
     sink: str,
     checkpoint: str,
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Run ``stream`` to the end of its available input, writing ``partial(batch)`` per batch.
 
     Each batch's result lands in ``<sink>/batch_id=<id>``; ``side_outputs`` (for example a
     quarantine) land the same way under ``<sink>_<name>``. Replays overwrite their own batch.
+    ``prepare`` (for example parsing) runs once per batch before the outputs share its result.
     """
     side_outputs = side_outputs or {}
 
@@ -60,6 +62,8 @@ def run_partials(
         outputs = {sink: partial}
         outputs.update({f"{sink}_{name}": fn for name, fn in side_outputs.items()})
         many = len(outputs) > 1
+        if prepare is not None:
+            batch = prepare(batch)
         if many:
             batch = batch.persist()
         for folder, fn in outputs.items():

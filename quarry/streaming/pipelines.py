@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import keep_rows
 from quarry.operators import feed, listens, sales
 from quarry.sources import logs
 from quarry.sources.tables import SCHEMAS
@@ -24,22 +25,23 @@ def _feed_stream(spark, source, glob, max_files):
 
 def ingest_feed(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
-    max_files: int | None = None,
+    max_files: int | None = None, restarts: int = 0,
 ) -> DataFrame:
     """Stream the feed into a Parquet table, keeping one row per ``seq``.
 
     De-duplication keeps the seen ``seq`` values in the state store, so a redelivered copy is
     dropped however late it comes; the file sink's commit log makes each batch land once.
     """
-    stream = _feed_stream(spark, source, glob, max_files).dropDuplicates(["seq"])
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{work}/table")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    for _ in range(1 + restarts):
+        stream = _feed_stream(spark, source, glob, max_files).dropDuplicates(["seq"])
+        query = (
+            stream.writeStream.format("parquet")
+            .option("path", f"{work}/table")
+            .option("checkpointLocation", f"{work}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return spark.read.schema(SCHEMAS["feed"]).parquet(f"{work}/table")
 
 
@@ -50,7 +52,7 @@ def _pubs_stream(spark, source, glob, max_files):
 
 def window_ratio(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
-    max_files: int | None = None, size_seconds: int = 4,
+    max_files: int | None = None, size_seconds: int = 4, restarts: int = 0,
 ) -> DataFrame:
     """Per-window point counts and ratio, counting every point however late it arrives."""
     size = f"{size_seconds} seconds"
@@ -60,8 +62,9 @@ def window_ratio(
             "window_start", "window_end", "n_points", "n_inside"
         )
 
-    run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
-                 f"{work}/checkpoint")
+    for _ in range(1 + restarts):
+        run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
+                     f"{work}/checkpoint")
     parts = read_partials(
         spark, f"{work}/partials",
         "window_start timestamp, window_end timestamp, n_points bigint, n_inside bigint",
@@ -75,16 +78,17 @@ def window_ratio(
 
 def smoothed_ratio(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
-    max_files: int | None = None, size_seconds: int = 4,
+    max_files: int | None = None, size_seconds: int = 4, restarts: int = 0,
 ) -> DataFrame:
     """The smoothed ratio over the windows the stream has produced so far."""
-    ratios = window_ratio(spark, source, work, glob, max_files, size_seconds)
+    ratios = window_ratio(spark, source, work, glob, max_files, size_seconds, restarts)
     return feed.smoothed_ratio(ratios, size_seconds)
 
 
 def top_hashtags(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, size: str = "1 second", slide: str | None = None, k: int = 10,
+    restarts: int = 0,
 ) -> DataFrame:
     """Top-k hashtags per window (tumbling, or sliding with ``slide``) from the post stream."""
     win = F.window("ts", size, slide) if slide else F.window("ts", size)
@@ -95,31 +99,35 @@ def top_hashtags(
             F.col("w.start").alias("window_start"), "hashtag", "n"
         )
 
-    run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
-                 f"{work}/checkpoint")
-    parts = read_partials(spark, f"{work}/partials", "window_start timestamp, hashtag string, n bigint")
+    for _ in range(1 + restarts):
+        run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
+                     f"{work}/checkpoint")
+    parts = read_partials(
+        spark, f"{work}/partials", "window_start timestamp, hashtag string, n bigint"
+    )
     counts = parts.groupBy("window_start", "hashtag").agg(F.sum("n").alias("n"))
     return feed.rank_window_counts(counts, k)
 
 
 def hashtag_totals(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
-    max_files: int | None = None,
+    max_files: int | None = None, restarts: int = 0,
 ) -> DataFrame:
     """Running count of every hashtag over the whole stream."""
 
     def partial(batch: DataFrame) -> DataFrame:
         return feed.hashtag_totals(feed.hashtag_occurrences(batch))
 
-    run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
-                 f"{work}/checkpoint")
+    for _ in range(1 + restarts):
+        run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
+                     f"{work}/checkpoint")
     parts = read_partials(spark, f"{work}/partials", "hashtag string, n bigint")
     return parts.groupBy("hashtag").agg(F.sum("n").alias("n"))
 
 
 def hit_parade(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
-    max_files: int | None = None,
+    max_files: int | None = None, restarts: int = 0,
 ) -> DataFrame:
     """The hit parade over every listening-log line the stream has delivered.
 
@@ -127,13 +135,14 @@ def hit_parade(
     """
     stream = file_stream(spark, source, SCHEMAS["listen_log"], glob, max_files)
 
-    def partial(batch: DataFrame) -> DataFrame:
-        return listens.merge_listens(logs.valid_listens(batch))
-
-    def bad(batch: DataFrame) -> DataFrame:
-        return logs.quarantined(logs.parse_listen_lines(batch))
+    def partial(parsed: DataFrame) -> DataFrame:
+        return listens.merge_listens(
+            keep_rows(parsed, "is_valid").select(*logs.LISTEN_COLUMNS)
+        )
 
-    run_partials(stream, partial, f"{work}/partials", f"{work}/checkpoint", {"quarantine": bad})
+    for _ in range(1 + restarts):
+        run_partials(stream, partial, f"{work}/partials", f"{work}/checkpoint",
+                     {"quarantine": logs.quarantined}, prepare=logs.parse_listen_lines)
     parts = read_partials(
         spark, f"{work}/partials",
         "user_id string, track_id string, local_plays bigint, radio_plays bigint, skips bigint",
@@ -144,17 +153,17 @@ def hit_parade(
 
 def revenue_by_category(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
-    max_files: int | None = None,
+    max_files: int | None = None, restarts: int = 0,
 ) -> DataFrame:
     """Per-category revenue over every shop-log line delivered; bad lines are quarantined."""
     stream = file_stream(spark, source, SCHEMAS["shop_log"], glob, max_files)
 
-    def partial(batch: DataFrame) -> DataFrame:
-        return sales.revenue_by_category(logs.valid_sales(batch)).select("category", "revenue")
-
-    def bad(batch: DataFrame) -> DataFrame:
-        return logs.quarantined(logs.parse_shop_lines(batch))
+    def partial(parsed: DataFrame) -> DataFrame:
+        valid = keep_rows(parsed, "is_valid").select(*logs.SHOP_COLUMNS)
+        return sales.revenue_by_category(valid).select("category", "revenue")
 
-    run_partials(stream, partial, f"{work}/partials", f"{work}/checkpoint", {"quarantine": bad})
+    for _ in range(1 + restarts):
+        run_partials(stream, partial, f"{work}/partials", f"{work}/checkpoint",
+                     {"quarantine": logs.quarantined}, prepare=logs.parse_shop_lines)
     parts = read_partials(spark, f"{work}/partials", "category string, revenue bigint")
     return parts.groupBy("category").agg(F.sum("revenue").alias("revenue"))
