@@ -42,6 +42,21 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines from a socket as a stream ``(value string, timestamp timestamp)``.
+
+    The socket source keeps no offsets, so it cannot replay after a restart; it suits
+    demonstrations and tests, while file and message-queue sources suit production.
+    """
+    return (
+        spark.readStream.format("socket")
+        .option("host", host)
+        .option("port", port)
+        .option("includeTimestamp", True)
+        .load()
+    )
+
+
 def run_partials(
     stream: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
