@@ -7,10 +7,12 @@ applies a batch in fixed phases over the whole batch, whatever the sequence numb
 2. puts (per cell the greatest ``change_seq`` wins; a null value means "not supplied"),
 3. deletes (whole rows, whole families or single cells; deleting something absent does nothing).
 
-Phases 1 and 2 run as one aggregation over the union of the current cells and the changes,
-grouped by cell, instead of a chain of outer joins: partial aggregation collapses a hot cell in
-each task before the shuffle, and the store is shuffled once. Deletes are one anti-join on
-``(table_name, row_key)`` with the family and qualifier tests as join conditions.
+Phases 1 and 2 reduce the batch to one row per cell with a single aggregation (partial
+aggregation collapses a hot cell in each task before the shuffle) and meet the current cells in
+one outer join on the cell key. The current cells leave their own per-cell aggregation already
+hash partitioned on that key, so only the batch side is shuffled for the join. Deletes are one
+anti-join on ``(table_name, row_key)`` with the family and qualifier tests as join conditions;
+adaptive execution broadcasts the deletes when they are small.
 
 Only a cell that receives both appends and increments needs its changes folded in order; it is
 folded with Spark's ``aggregate`` higher-order function. Cells with only increments are summed
@@ -123,23 +125,14 @@ def apply_changes(
             "_mixed", F.coalesce(F.col("_mixed") == 1, F.lit(False))
         )
 
-        both = cells.select(
-            *CELL_COLUMNS,
-            F.lit("current").alias("op"),
-            F.lit(None).cast("bigint").alias("change_seq"),
-            F.lit(None).cast("bigint").alias("_delta"),
-            F.lit(False).alias("_mixed"),
-        ).unionByName(
-            ops.select(*CELL_COLUMNS, "op", "change_seq", "_delta", "_mixed")
-        )
-
-        is_cur = op == "current"
         is_put = op == "put"
         plain_inc = (op == "increment") & ~F.col("_mixed")
         plain_app = (op == "append") & ~F.col("_mixed")
-        agg = both.groupBy(*CELL_KEY).agg(
-            F.count_if(is_cur).alias("_n_cur"),
-            F.max(F.when(is_cur, F.col("value"))).alias("_cur"),
+        # The batch is reduced to one row per cell first (partial aggregation collapses a hot
+        # cell in each task), then outer-joined to the current cells on the cell key. The
+        # current cells come out of their own per-cell aggregation already partitioned on that
+        # key, so the join shuffles only the batch side, never the store again.
+        per_cell = ops.groupBy(*CELL_KEY).agg(
             F.sum(F.when(plain_inc, F.col("_delta"))).alias("_inc_sum"),
             F.count_if(plain_inc & F.col("_delta").isNotNull()).alias("_n_inc"),
             F.count_if(plain_app).alias("_n_app"),
@@ -152,6 +145,23 @@ def apply_changes(
                 "_put"
             ),
         )
+        agg = cells.select(
+            *CELL_KEY, F.col("value").alias("_cur"), F.lit(1).alias("_n_cur")
+        ).join(per_cell, CELL_KEY, "full_outer").select(
+            *CELL_KEY,
+            "_cur",
+            F.coalesce("_n_cur", F.lit(0)).alias("_n_cur"),
+            F.coalesce("_inc_sum", F.lit(0).cast("bigint")).alias("_inc_sum"),
+            F.coalesce("_n_inc", F.lit(0).cast("bigint")).alias("_n_inc"),
+            F.coalesce("_n_app", F.lit(0).cast("bigint")).alias("_n_app"),
+            F.coalesce("_apps", F.array().cast("array<struct<change_seq:bigint,value:string>>"))
+            .alias("_apps"),
+            F.coalesce(
+                "_folds", F.array().cast("array<struct<change_seq:bigint,op:string,value:string>>")
+            ).alias("_folds"),
+            F.coalesce("_n_put", F.lit(0).cast("bigint")).alias("_n_put"),
+            "_put",
+        )
 
         has_cur = F.col("_n_cur") > 0
         cur_int = int64_or_null("_cur")

@@ -107,25 +107,30 @@ def stored_listens(current_cells: DataFrame) -> DataFrame:
     )
 
 
-def _stored_and_loaded(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    return stored.select(
-        *PAIR, *COUNTERS, F.col("row_key"), F.lit(False).alias("_loaded")
-    ).unionByName(
-        loaded.select(*PAIR, *COUNTERS, F.lit(None).cast("string").alias("row_key"),
-                      F.lit(True).alias("_loaded"))
-    )
+def _stored_by_pair(stored: DataFrame) -> DataFrame:
+    """One stored row per (user_id, track_id): the one with the greatest row_key."""
+    return stored.groupBy(*PAIR).agg(F.max_by(F.struct(*COUNTERS), "row_key").alias("_s"))
+
+
+def _stored_joined_to_load(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    # The load is usually the output of merge_listens, already hash partitioned on the pair;
+    # the full outer join on the pair then shuffles only the stored side.
+    marked = loaded.select(*PAIR, *[F.col(c).alias(f"_l_{c}") for c in COUNTERS],
+                           F.lit(True).alias("_loaded"))
+    return _stored_by_pair(stored).join(marked, PAIR, "full_outer")
 
 
 def load_listens_replace(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     """Stored pairs overwritten by loaded sums; loading the same sums twice changes nothing.
 
-    One aggregation over the union of both sides: a loaded row wins, and among stored rows of
-    one pair the greatest row_key wins.
+    Among stored rows of one pair the greatest row_key wins.
     """
-    both = _stored_and_loaded(stored, loaded)
-    pick = F.max_by(F.struct(*COUNTERS), F.struct("_loaded", "row_key"))
-    return both.groupBy(*PAIR).agg(pick.alias("_c")).select(
-        *PAIR, *[F.col(f"_c.{c}").alias(c) for c in COUNTERS]
+    joined = _stored_joined_to_load(stored, loaded)
+    has_load = F.col("_loaded").isNotNull()
+    return joined.select(
+        *PAIR,
+        *[F.when(has_load, F.col(f"_l_{c}")).otherwise(F.col(f"_s.{c}")).alias(c)
+          for c in COUNTERS],
     )
 
 
@@ -135,23 +140,15 @@ def load_listens_accumulate(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     A missing stored row, a null stored counter or a missing load counts as 0 when both sides
     are present; a pair on one side only keeps that side's values (stored nulls included).
     """
-    both = _stored_and_loaded(stored, loaded)
-    stored_pick = F.max_by(
-        F.struct(*COUNTERS), F.when(~F.col("_loaded"), F.col("row_key"))
-    )
-    agg = both.groupBy(*PAIR).agg(
-        F.max("_loaded").alias("_has_load"),
-        F.count_if(~F.col("_loaded")).alias("_n_stored"),
-        stored_pick.alias("_s"),
-        *[F.sum(F.when(F.col("_loaded"), F.col(c))).alias(f"_l_{c}") for c in COUNTERS],
-    )
-    return agg.select(
+    joined = _stored_joined_to_load(stored, loaded)
+    has_load = F.col("_loaded").isNotNull()
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
         *PAIR,
         *[
             F.when(
-                F.col("_has_load"),
-                F.coalesce(F.when(F.col("_n_stored") > 0, F.col(f"_s.{c}")), F.lit(0))
-                + F.coalesce(F.col(f"_l_{c}"), F.lit(0)),
+                has_load,
+                F.coalesce(F.col(f"_s.{c}"), zero) + F.coalesce(F.col(f"_l_{c}"), zero),
             )
             .otherwise(F.col(f"_s.{c}"))
             .alias(c)
