@@ -1,9 +1,9 @@
-"""Reference SQL for the batch jobs, written for DuckDB over the raw tables as views.
+"""The jobs' results stated a second way: plain SQL for DuckDB over the raw tables as views.
 
 Each constant computes, by plain SQL, what the job of the same name computes with Spark. The
 tests run both over the same tables and compare rows. The SQL follows the written rules
 directly (window functions, full sorts, string lists) and makes no attempt to scale; it exists
-to state each result a second, independent way.
+only as an independent statement of each result.
 """
 
 from __future__ import annotations

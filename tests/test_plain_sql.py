@@ -1,11 +1,11 @@
-"""Every batch job against its reference SQL, run by DuckDB over the same tables."""
+"""Every job that has a plain-SQL statement against it, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
 import duckdb
 import pytest
 
-from quarry.plans import jobs, reference_sql
+from quarry.plans import jobs, plain_sql
 from tests.compare import as_multiset, diff
 
 TABLES = [
@@ -15,7 +15,7 @@ TABLES = [
 
 CHECKED = sorted(
     name.lower()
-    for name in dir(reference_sql)
+    for name in dir(plain_sql)
     if name.isupper() and not name.startswith("_") and hasattr(jobs, name.lower())
 )
 
@@ -34,7 +34,7 @@ def root(request, data_dir):
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_matches_reference_sql(spark, root, name):
-    expected = duck(root).sql(getattr(reference_sql, name.upper())).fetchall()
+def test_matches_plain_sql(spark, root, name):
+    expected = duck(root).sql(getattr(plain_sql, name.upper())).fetchall()
     got = getattr(jobs, name)(spark, root).collect()
     assert as_multiset(got) == as_multiset(expected), diff(got, expected)
