@@ -527,15 +527,6 @@ def letter_count(spark: SparkSession, root: str) -> DataFrame:
     return feed.letter_count(_pubs(spark, root))
 
 
-def stream_topic_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Current message of each topic."""
-    return feed.topic_latest(_pubs(spark, root))
-
-
-def stream_topic_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Messages delivered to each subscriber."""
-    f = read_table(spark, root, "feed")
-    return feed.topic_delivery(feed.subscriptions(f), feed.publications(f))
 
 
 # --- streams -----------------------------------------------------------------------------
@@ -549,8 +540,12 @@ def _twice(run, spark: SparkSession, root: str, job: str, glob: str, **kw) -> Da
 
 
 def stream_ingest_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The feed streamed into a table, one row per message."""
-    return _twice(pipelines.ingest_feed, spark, root, "stream_ingest_feed", "feed.parquet")
+    """The feed streamed into a catalog table, one row per message."""
+    namespace, _ = run_namespace(spark, "feed")
+    return _twice(
+        pipelines.ingest_feed, spark, root, "stream_ingest_feed", "feed.parquet",
+        table=f"{namespace}.feed",
+    )
 
 
 def stream_window_ratio(spark: SparkSession, root: str) -> DataFrame:
@@ -581,6 +576,16 @@ def hashtag_totals(spark: SparkSession, root: str) -> DataFrame:
     return _twice(pipelines.hashtag_totals, spark, root, "hashtag_totals", "feed.parquet")
 
 
+def stream_topic_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current message of each topic, kept by a stream over the feed."""
+    return _twice(pipelines.topic_latest, spark, root, "stream_topic_latest", "feed.parquet")
+
+
+def stream_topic_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Messages delivered to each subscriber, from the streamed feed."""
+    return _twice(pipelines.topic_delivery, spark, root, "stream_topic_delivery", "feed.parquet")
+
+
 def stream_hit_parade(spark: SparkSession, root: str) -> DataFrame:
     """The hit parade kept by a stream over the listening log."""
     return _twice(pipelines.hit_parade, spark, root, "stream_hit_parade", "listen_log.parquet")

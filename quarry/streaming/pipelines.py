@@ -25,23 +25,25 @@ def _feed_stream(spark, source, glob, max_files):
 
 def ingest_feed(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
-    max_files: int | None = None, restarts: int = 0,
+    max_files: int | None = None, restarts: int = 0, table: str | None = None,
 ) -> DataFrame:
     """Stream the feed into a Parquet table, keeping one row per ``seq``.
 
     De-duplication keeps the seen ``seq`` values in the state store, so a redelivered copy is
-    dropped however late it comes; the file sink's commit log makes each batch land once.
+    dropped however late it comes; the file sink's commit log makes each batch land once. With
+    ``table`` the sink is that catalog table, otherwise files under ``work``.
     """
     for _ in range(1 + restarts):
         stream = _feed_stream(spark, source, glob, max_files).dropDuplicates(["seq"])
-        query = (
+        writer = (
             stream.writeStream.format("parquet")
-            .option("path", f"{work}/table")
             .option("checkpointLocation", f"{work}/checkpoint")
             .trigger(availableNow=True)
-            .start()
         )
+        query = writer.toTable(table) if table else writer.start(f"{work}/table")
         query.awaitTermination()
+    if table:
+        return spark.table(table)
     return spark.read.schema(SCHEMAS["feed"]).parquet(f"{work}/table")
 
 
@@ -167,3 +169,37 @@ def revenue_by_category(
                      {"quarantine": logs.quarantined}, prepare=logs.parse_shop_lines)
     parts = read_partials(spark, f"{work}/partials", "category string, revenue bigint")
     return parts.groupBy("category").agg(F.sum("revenue").alias("revenue"))
+
+
+def topic_latest(
+    spark: SparkSession, source: str, work: str, glob: str | None = None,
+    max_files: int | None = None, restarts: int = 0,
+) -> DataFrame:
+    """Current message per topic; each batch keeps its own latest, the greatest (ts, seq) wins."""
+
+    def partial(batch: DataFrame) -> DataFrame:
+        return feed.topic_latest(batch)
+
+    for _ in range(1 + restarts):
+        run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
+                     f"{work}/checkpoint")
+    parts = read_partials(
+        spark, f"{work}/partials", "topic string, seq bigint, ts timestamp, message string"
+    )
+    latest = F.max_by(F.struct("seq", "ts", "message"), F.struct("ts", "seq"))
+    return parts.groupBy("topic").agg(latest.alias("_m")).select(
+        "topic", "_m.seq", "_m.ts", "_m.message"
+    )
+
+
+def topic_delivery(
+    spark: SparkSession, source: str, work: str, glob: str | None = None,
+    max_files: int | None = None, restarts: int = 0,
+) -> DataFrame:
+    """Deliveries over everything the feed stream has ingested so far.
+
+    A subscription can arrive after messages it should receive, so deliveries are joined from
+    the de-duplicated ingested feed rather than per batch.
+    """
+    ingested = ingest_feed(spark, source, work, glob, max_files, restarts)
+    return feed.topic_delivery(feed.subscriptions(ingested), feed.publications(ingested))
