@@ -16,7 +16,7 @@ from quarry.functions.text import keep_rows
 from quarry.operators import feed, listens, sales
 from quarry.sources import logs
 from quarry.sources.tables import SCHEMAS
-from quarry.streaming.micro_batch import file_stream, read_partials, run_partials
+from quarry.streaming.micro_batch import COMPACT_AFTER, file_stream, merged_partials, run_partials
 
 
 def _feed_stream(spark, source, glob, max_files):
@@ -55,6 +55,7 @@ def _pubs_stream(spark, source, glob, max_files):
 def window_ratio(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, size_seconds: int = 4, restarts: int = 0,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Per-window point counts and ratio, counting every point however late it arrives."""
     size = f"{size_seconds} seconds"
@@ -67,23 +68,28 @@ def window_ratio(
     for _ in range(1 + restarts):
         run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
                      f"{work}/checkpoint")
-    parts = read_partials(
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "window_end").agg(
+            F.sum("n_points").alias("n_points"), F.sum("n_inside").alias("n_inside")
+        )
+
+    counts = merged_partials(
         spark, f"{work}/partials",
         "window_start timestamp, window_end timestamp, n_points bigint, n_inside bigint",
+        merge, compact_after,
     )
-    return (
-        parts.groupBy("window_start", "window_end")
-        .agg(F.sum("n_points").alias("n_points"), F.sum("n_inside").alias("n_inside"))
-        .withColumn("ratio", F.lit(4.0) * F.col("n_inside") / F.col("n_points"))
-    )
+    return counts.withColumn("ratio", F.lit(4.0) * F.col("n_inside") / F.col("n_points"))
 
 
 def smoothed_ratio(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, size_seconds: int = 4, restarts: int = 0,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """The smoothed ratio over the windows the stream has produced so far."""
-    ratios = window_ratio(spark, source, work, glob, max_files, size_seconds, restarts)
+    ratios = window_ratio(
+        spark, source, work, glob, max_files, size_seconds, restarts, compact_after
+    )
     return feed.smoothed_ratio(ratios, size_seconds)
 
 
@@ -91,6 +97,7 @@ def top_hashtags(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, size: str = "1 second", slide: str | None = None, k: int = 10,
     restarts: int = 0,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Top-k hashtags per window (tumbling, or sliding with ``slide``) from the post stream."""
     win = F.window("ts", size, slide) if slide else F.window("ts", size)
@@ -104,16 +111,20 @@ def top_hashtags(
     for _ in range(1 + restarts):
         run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
                      f"{work}/checkpoint")
-    parts = read_partials(
-        spark, f"{work}/partials", "window_start timestamp, hashtag string, n bigint"
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "hashtag").agg(F.sum("n").alias("n"))
+
+    counts = merged_partials(
+        spark, f"{work}/partials", "window_start timestamp, hashtag string, n bigint", merge,
+        compact_after,
     )
-    counts = parts.groupBy("window_start", "hashtag").agg(F.sum("n").alias("n"))
     return feed.rank_window_counts(counts, k)
 
 
 def hashtag_totals(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, restarts: int = 0,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Running count of every hashtag over the whole stream."""
 
@@ -123,13 +134,18 @@ def hashtag_totals(
     for _ in range(1 + restarts):
         run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
                      f"{work}/checkpoint")
-    parts = read_partials(spark, f"{work}/partials", "hashtag string, n bigint")
-    return parts.groupBy("hashtag").agg(F.sum("n").alias("n"))
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hashtag").agg(F.sum("n").alias("n"))
+
+    return merged_partials(
+        spark, f"{work}/partials", "hashtag string, n bigint", merge, compact_after
+    )
 
 
 def hit_parade(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, restarts: int = 0,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """The hit parade over every listening-log line the stream has delivered.
 
@@ -145,17 +161,18 @@ def hit_parade(
     for _ in range(1 + restarts):
         run_partials(stream, partial, f"{work}/partials", f"{work}/checkpoint",
                      {"quarantine": logs.quarantined}, prepare=logs.parse_listen_lines)
-    parts = read_partials(
+    merged = merged_partials(
         spark, f"{work}/partials",
         "user_id string, track_id string, local_plays bigint, radio_plays bigint, skips bigint",
+        listens.merge_listens, compact_after,
     )
-    merged = listens.merge_listens(parts)
     return listens.hit_parade(listens.track_stats(merged))
 
 
 def revenue_by_category(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, restarts: int = 0,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Per-category revenue over every shop-log line delivered; bad lines are quarantined."""
     stream = file_stream(spark, source, SCHEMAS["shop_log"], glob, max_files)
@@ -167,13 +184,18 @@ def revenue_by_category(
     for _ in range(1 + restarts):
         run_partials(stream, partial, f"{work}/partials", f"{work}/checkpoint",
                      {"quarantine": logs.quarantined}, prepare=logs.parse_shop_lines)
-    parts = read_partials(spark, f"{work}/partials", "category string, revenue bigint")
-    return parts.groupBy("category").agg(F.sum("revenue").alias("revenue"))
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("category").agg(F.sum("revenue").alias("revenue"))
+
+    return merged_partials(
+        spark, f"{work}/partials", "category string, revenue bigint", merge, compact_after
+    )
 
 
 def topic_latest(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, restarts: int = 0,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Current message per topic; each batch keeps its own latest, the greatest (ts, seq) wins."""
 
@@ -183,12 +205,15 @@ def topic_latest(
     for _ in range(1 + restarts):
         run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
                      f"{work}/checkpoint")
-    parts = read_partials(
-        spark, f"{work}/partials", "topic string, seq bigint, ts timestamp, message string"
-    )
-    latest = F.max_by(F.struct("seq", "ts", "message"), F.struct("ts", "seq"))
-    return parts.groupBy("topic").agg(latest.alias("_m")).select(
-        "topic", "_m.seq", "_m.ts", "_m.message"
+    def merge(rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct("seq", "ts", "message"), F.struct("ts", "seq"))
+        return rows.groupBy("topic").agg(latest.alias("_m")).select(
+            "topic", "_m.seq", "_m.ts", "_m.message"
+        )
+
+    return merged_partials(
+        spark, f"{work}/partials", "topic string, seq bigint, ts timestamp, message string",
+        merge, compact_after,
     )
 
 

@@ -348,3 +348,26 @@ def test_stream_restart_counts_each_row_once(spark, scratch):
     assert {(r.rank, r.hashtag, r.n) for r in top.collect()} == {
         (1, "#a", 3), (2, "#b", 1), (1, "#b", 1)
     }
+
+
+def test_stream_compaction_keeps_results(spark, scratch):
+    from quarry.streaming import pipelines
+
+    landing = f"{scratch}/compact-landing"
+    schema = "seq bigint, ts timestamp, topic string, kind string, client string, line string"
+    t = dt.datetime(2026, 1, 1)
+    results = []
+    for wave in range(4):
+        rows = [(10 * wave + i, t + dt.timedelta(seconds=i), "x", "pub", "c", f"#t{i % 3} #all")
+                for i in range(5)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        compacted = pipelines.hashtag_totals(
+            spark, landing, f"{scratch}/compact-work", max_files=1, compact_after=2
+        )
+        plain = pipelines.hashtag_totals(spark, landing, f"{scratch}/plain-work", max_files=1)
+        results.append((as_multiset(compacted.collect()), as_multiset(plain.collect())))
+    for compacted, plain in results:
+        assert compacted == plain
+    assert results[-1][1][("#all", 20)] == 1
+    snapshots = spark.read.parquet(f"{scratch}/compact-work/partials_snapshots")
+    assert snapshots.select("upto").distinct().count() >= 1
