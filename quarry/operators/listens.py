@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.arith import exact_sum
 from quarry.functions.text import int64_or_null
 from quarry.operators.ordering import ranked
 
@@ -20,7 +21,7 @@ PAIR = ["user_id", "track_id"]
 
 def merge_listens(plays: DataFrame) -> DataFrame:
     """One row per (user_id, track_id) with the three counters summed (64-bit)."""
-    return plays.groupBy(*PAIR).agg(*[F.sum(c).alias(c) for c in COUNTERS])
+    return plays.groupBy(*PAIR).agg(*[exact_sum(c).alias(c) for c in COUNTERS])
 
 
 def track_stats(merged: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ Work that moves cells between rows (transpose, product) goes through cell form `
 and back, so no step ever gathers a whole matrix in one task; only a single output row, whose
 size is fixed by the result itself, is assembled from its cells.
 
-All arithmetic is 64-bit under ANSI mode, so an overflow fails the job instead of wrapping.
+All arithmetic is exact 64-bit: an overflow fails the job instead of wrapping, whatever the
+session's ANSI setting.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.arith import exact_add, exact_multiply, exact_sum
 from quarry.functions.text import INT_PATTERN, strip_trailing_spaces
 from quarry.operators.ordering import with_position
 from quarry.session import cut_lineage
@@ -134,7 +136,7 @@ def matrix_add(a: DataFrame, b: DataFrame) -> DataFrame:
     fits = F.col("a").isNotNull() & F.col("b").isNotNull() & (F.size("a") == F.size("b"))
     return joined.select(
         "i",
-        F.when(fits, F.zip_with("a", "b", lambda x, y: x + y))
+        F.when(fits, F.zip_with("a", "b", exact_add))
         .otherwise(F.raise_error(F.lit("matrices differ in shape")))
         .cast("array<bigint>")
         .alias("values"),
@@ -177,7 +179,9 @@ def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     a_cells = to_cells(a_checked).select("i", F.col("j").cast("bigint").alias("t"), F.col("v").alias("x"))
     b_cells = to_cells(b_rows).select(F.col("i").alias("t"), "j", F.col("v").alias("y"))
     terms = a_cells.join(b_cells, "t")
-    cells = terms.groupBy("i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("v"))
+    cells = terms.groupBy("i", "j").agg(
+        exact_sum(exact_multiply(F.col("x"), F.col("y"))).alias("v")
+    )
     return from_cells(cells)
 
 
@@ -210,7 +214,10 @@ def matrix_power(b: DataFrame, p: int) -> DataFrame:
 
 def scale_vectors(m: DataFrame, c: int) -> DataFrame:
     """Every row times the integer ``c``."""
-    return m.select("i", F.transform("values", lambda x: x * F.lit(c).cast("bigint")).alias("values"))
+    return m.select(
+        "i",
+        F.transform("values", lambda x: exact_multiply(x, F.lit(c).cast("bigint"))).alias("values"),
+    )
 
 
 def outer_products(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -220,7 +227,9 @@ def outer_products(a: DataFrame, b: DataFrame) -> DataFrame:
     )
     return joined.select(
         "i",
-        F.transform("a", lambda x: F.transform("b", lambda y: x * y)).alias("values"),
+        F.transform("a", lambda x: F.transform("b", lambda y: exact_multiply(x, y))).alias(
+            "values"
+        ),
     )
 
 

@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.arith import exact_sum
+
 
 def revenue_for_year(sales: DataFrame, year: int) -> DataFrame:
     """One row: the 64-bit sum of prices of the given year, 0 when it has no sale."""
     return sales.where(F.col("year") == F.lit(str(year))).agg(
-        F.coalesce(F.sum("price"), F.lit(0).cast("bigint")).alias("revenue")
+        F.coalesce(exact_sum("price"), F.lit(0).cast("bigint")).alias("revenue")
     )
 
 
 def revenue_by_year(sales: DataFrame) -> DataFrame:
     """Per year text: revenue and number of sale lines, in one aggregation."""
     return sales.groupBy("year").agg(
-        F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("n_lines")
+        exact_sum("price").alias("revenue"), F.count(F.lit(1)).alias("n_lines")
     )
 
 
@@ -29,7 +31,7 @@ def revenue_by_category(sales: DataFrame) -> DataFrame:
     """Per category text: revenue, and ``line`` = ``category:revenue`` as the text sink writes it."""
     return (
         sales.groupBy("category")
-        .agg(F.sum("price").alias("revenue"))
+        .agg(exact_sum("price").alias("revenue"))
         .select(
             "category", "revenue",
             F.concat_ws(":", "category", F.col("revenue").cast("string")).alias("line"),

@@ -125,10 +125,24 @@ def test_matrix_power_and_mismatch(spark):
         matrix.matrix_multiply(wide, b).collect()
 
 
-def test_matrix_overflow_fails(spark):
-    big = _matrix(spark, "A", [[2**62, 2**62]]).select("i", "values")
-    with pytest.raises(Exception):
-        matrix.matrix_add(big, big).collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_overflow_fails_whatever_the_ansi_setting(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        big = _matrix(spark, "A", [[2**62, 2**62]]).select("i", "values")
+        with pytest.raises(Exception, match="overflow"):
+            matrix.matrix_add(big, big).collect()
+        with pytest.raises(Exception, match="overflow"):
+            matrix.scale_vectors(big, 2).collect()
+        with pytest.raises(Exception, match="overflow"):
+            matrix.matrix_multiply(big.where("i = 0").select("i", "values"),
+                                   _matrix(spark, "B", [[1], [1]]).select("i", "values")).collect()
+        lines = [f"1_1_2019 s {2**62} p c", f"1_1_2019 s {2**62} p c"]
+        with pytest.raises(Exception, match="overflow"):
+            sales.revenue_for_year(logs.valid_sales(_log(spark, lines)), 2019).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_malformed_matrices_are_reported(spark):
