@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.arith import exact_add, exact_sum
 from quarry.functions.text import INT_PATTERN, int64_or_null
 from quarry.sources.cells import CELL_COLUMNS, CELL_KEY
 
@@ -57,7 +58,7 @@ def _fold_step(acc: Column, x: Column) -> Column:
     inc_ok = delta.isNotNull() & base.isNotNull()
     new_text = (
         F.when(is_append, F.concat(F.coalesce(text, F.lit("")), F.coalesce(x["value"], F.lit(""))))
-        .when(inc_ok, (base + delta).cast("string"))
+        .when(inc_ok, exact_add(base, delta).cast("string"))
         .otherwise(text)
     )
     new_exists = exists | is_append | inc_ok
@@ -133,7 +134,7 @@ def apply_changes(
         # current cells come out of their own per-cell aggregation already partitioned on that
         # key, so the join shuffles only the batch side, never the store again.
         per_cell = ops.groupBy(*CELL_KEY).agg(
-            F.sum(F.when(plain_inc, F.col("_delta"))).alias("_inc_sum"),
+            exact_sum(F.when(plain_inc, F.col("_delta"))).alias("_inc_sum"),
             F.count_if(plain_inc & F.col("_delta").isNotNull()).alias("_n_inc"),
             F.count_if(plain_app).alias("_n_app"),
             F.collect_list(F.when(plain_app, F.struct("change_seq", "value"))).alias("_apps"),
@@ -170,9 +171,9 @@ def apply_changes(
             F.array_join(F.transform(F.sort_array("_apps"), lambda x: x["value"]), ""),
         )
         inc_ok = (F.col("_n_inc") > 0) & (~has_cur | cur_int.isNotNull())
-        incremented = (F.coalesce(cur_int, F.lit(0).cast("bigint")) + F.col("_inc_sum")).cast(
-            "string"
-        )
+        incremented = exact_add(
+            F.coalesce(cur_int, F.lit(0).cast("bigint")), F.col("_inc_sum")
+        ).cast("string")
         folded = F.aggregate(
             F.sort_array("_folds"),
             F.struct(has_cur.alias("exists"), F.col("_cur").alias("text")),

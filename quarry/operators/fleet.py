@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.arith import exact_sum
+
 REPAIR_COLUMNS = [
     "vehicle_id", "mileage", "brand", "mechanic_id", "model",
     "last_name", "first_name", "status",
@@ -48,7 +50,7 @@ def mechanic_workload(mechanics: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per mechanic: vehicle count, total and average mileage (average null without mileage)."""
     per = vehicles.where(F.col("mechanic_id").isNotNull()).groupBy("mechanic_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum("mileage").alias("_total"),
+        exact_sum("mileage").alias("_total"),
         F.count("mileage").alias("_with_mileage"),
     )
     joined = mechanics.select("mechanic_id").join(per, "mechanic_id", "left")
