@@ -57,16 +57,31 @@ def hashtag_totals(tags: DataFrame) -> DataFrame:
     return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
 
 
+# Frequent-items sketch size: its overestimate is at most about 3.5 / size of all
+# occurrences (0.09% here), and it holds this many counters whatever the data size.
+HEAVY_HITTER_COUNTERS = 4096
+
+
 def approx_top_hashtags(tags: DataFrame, share: float = 0.01) -> DataFrame:
-    """Hashtags holding at least ``share`` of all occurrences, with their counts.
+    """Hashtags holding at least ``share`` of all occurrences, with estimated counts.
 
-    Counting runs as a hash aggregate with map-side combining, so each task holds one counter
-    per distinct tag it has seen and spills when that outgrows memory; the counts it returns are
-    exact, which meets any error bound a heavy-hitter report can ask for.
+    One pass: a mergeable frequent-items sketch (``approx_top_k``) with a fixed number of
+    counters per task, plus the exact total. Every tag at or above ``share`` is tracked by the
+    sketch; its estimate is never below the true count and overshoots by at most about
+    3.5 / HEAVY_HITTER_COUNTERS of the total. Fewer than ``2 / share`` tags can reach the
+    threshold, so asking the sketch for that many loses none.
     """
-    counts = hashtag_totals(tags)
-    total = tags.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("n") >= total * F.lit(share))
+    k = int(2 / share) + 1
+    summary = tags.agg(
+        F.count(F.lit(1)).alias("_total"),
+        F.expr(f"approx_top_k(hashtag, {k}, {HEAVY_HITTER_COUNTERS})").alias("_top"),
+    )
+    return (
+        summary.select("_total", F.explode("_top").alias("_t"))
+        .select(F.col("_t.item").alias("hashtag"), F.col("_t.count").alias("n"), "_total")
+        .where(F.col("n") >= F.col("_total") * F.lit(share))
+        .select("hashtag", "n")
+    )
 
 
 def letter_count(pubs: DataFrame) -> DataFrame:
