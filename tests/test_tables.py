@@ -79,3 +79,11 @@ def test_ingest_splits_every_line_once(spark, data_dir):
     ids = {r.line_no for r in valid.select("line_no").collect()}
     ids |= {r.line_no for r in bad.select("line_no").collect()}
     assert len(ids) == log.count()
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, capsys):
+    from quarry.__main__ import available_jobs, main
+
+    assert {"hit_parade", "price_range", "stream_top_hashtags"} <= set(available_jobs())
+    main(["price_range", f"{data_dir}/sf0.001", "--show", "3"])
+    assert "product_id" in capsys.readouterr().out
