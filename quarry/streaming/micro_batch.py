@@ -15,6 +15,7 @@ in Spark's state store, keyed by the message id.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,16 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         raise
 
 
+def _partition_ids(df: DataFrame, column: str) -> set[int]:
+    """Integer values of a partition column, read from the file listing (no Spark job)."""
+    ids = set()
+    for path in df.inputFiles():
+        match = re.search(rf"/{column}=(-?[0-9]+)/", path)
+        if match:
+            ids.add(int(match.group(1)))
+    return ids
+
+
 def read_partials(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """All partial rows written so far (empty, with ``schema``, before the first batch)."""
     parts = _read_or_none(spark, sink, schema)
@@ -135,20 +146,22 @@ def merged_partials(
     snaps = _read_or_none(spark, f"{sink}_snapshots", f"{schema}, {SNAPSHOT_COLUMN} bigint")
     upto, rows = -1, None
     if snaps is not None:
-        last = snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-        if last is not None:
-            upto = last
-            rows = snaps.where(F.col(SNAPSHOT_COLUMN) == last).drop(SNAPSHOT_COLUMN)
+        taken = _partition_ids(snaps, SNAPSHOT_COLUMN)
+        if taken:
+            upto = max(taken)
+            rows = snaps.where(F.col(SNAPSHOT_COLUMN) == upto).drop(SNAPSHOT_COLUMN)
     parts = _read_or_none(spark, sink, f"{schema}, {BATCH_COLUMN} bigint")
     if parts is not None:
-        newer = parts.where(F.col(BATCH_COLUMN) > upto)
-        n_batches, last_batch = newer.agg(
-            F.count_distinct(BATCH_COLUMN), F.max(BATCH_COLUMN)
-        ).first()
-        if n_batches:
-            fresh = newer.where(F.col(BATCH_COLUMN) <= last_batch).drop(BATCH_COLUMN)
+        # Batch ids come from the partition folder names, a file listing on the driver rather
+        # than a job over the data.
+        batches = {b for b in _partition_ids(parts, BATCH_COLUMN) if b > upto}
+        if batches:
+            last_batch = max(batches)
+            fresh = parts.where(
+                (F.col(BATCH_COLUMN) > upto) & (F.col(BATCH_COLUMN) <= last_batch)
+            ).drop(BATCH_COLUMN)
             combined = fresh if rows is None else rows.unionByName(fresh)
-            if n_batches >= compact_after:
+            if len(batches) >= compact_after:
                 merge(combined).withColumn(SNAPSHOT_COLUMN, F.lit(last_batch)).write.mode(
                     "overwrite"
                 ).option("partitionOverwriteMode", "dynamic").partitionBy(
