@@ -176,7 +176,9 @@ def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
         .cast("array<bigint>")
         .alias("values"),
     )
-    a_cells = to_cells(a_checked).select("i", F.col("j").cast("bigint").alias("t"), F.col("v").alias("x"))
+    a_cells = to_cells(a_checked).select(
+        "i", F.col("j").cast("bigint").alias("t"), F.col("v").alias("x")
+    )
     b_cells = to_cells(b_rows).select(F.col("i").alias("t"), "j", F.col("v").alias("y"))
     terms = a_cells.join(b_cells, "t")
     cells = terms.groupBy("i", "j").agg(
@@ -238,7 +240,9 @@ def matrix_to_text(m: DataFrame) -> DataFrame:
     return m.select(
         "i",
         F.concat(
-            F.lit("("), F.array_join(F.transform("values", lambda x: x.cast("string")), " "), F.lit(")")
+            F.lit("("),
+            F.array_join(F.transform("values", lambda x: x.cast("string")), " "),
+            F.lit(")"),
         ).alias("text"),
     )
 

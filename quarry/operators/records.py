@@ -15,7 +15,9 @@ from quarry.functions.text import int32_or_null
 REQUIRED = ["last_name", "first_name", "age"]
 
 
-def student_records(current_cells: DataFrame, table: str = "students") -> tuple[DataFrame, DataFrame]:
+def student_records(
+    current_cells: DataFrame, table: str = "students"
+) -> tuple[DataFrame, DataFrame]:
     """Decode students into (records, rejects).
 
     A record needs the ``info`` cells last_name, first_name and age, with age an integer.

@@ -28,7 +28,7 @@ def revenue_by_year(sales: DataFrame) -> DataFrame:
 
 
 def revenue_by_category(sales: DataFrame) -> DataFrame:
-    """Per category text: revenue, and ``line`` = ``category:revenue`` as the text sink writes it."""
+    """Per category text: revenue, and ``line`` = ``category:revenue`` as the text sink has it."""
     return (
         sales.groupBy("category")
         .agg(exact_sum("price").alias("revenue"))

@@ -151,7 +151,8 @@ pts AS (
 LATEST_CELLS = f"WITH {_LATEST.strip()} SELECT * FROM latest"
 
 CELLS_AS_OF_VERSION = f"""
-WITH {_LATEST.strip().replace('FROM cell_versions)', 'FROM cell_versions WHERE version <= 1751328000000)')}
+WITH {_LATEST.strip().replace(
+    'FROM cell_versions)', 'FROM cell_versions WHERE version <= 1751328000000)')}
 SELECT * FROM latest"""
 
 SCAN_WIDE_TABLE = f"""
@@ -432,7 +433,8 @@ SELECT i, list_transform("values", lambda x: x * 3) AS "values" FROM m WHERE mat
 
 OUTER_PRODUCTS = f"""
 WITH {_MATRICES.strip()}
-SELECT a.i, list_transform(a."values", lambda x: list_transform(c."values", lambda y: x * y)) AS "values"
+SELECT a.i,
+  list_transform(a."values", lambda x: list_transform(c."values", lambda y: x * y)) AS "values"
 FROM m a JOIN m c ON a.i = c.i AND a.matrix = 'A' AND c.matrix = 'C'"""
 
 MATRIX_TO_TEXT = f"""

@@ -72,7 +72,7 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_text_lines(df: DataFrame, column: str, folder: str) -> None:
-    """Write one text line per row from string ``column`` as part files; fail if ``folder`` exists."""
+    """Write one line per row from string ``column`` as part files; fail if ``folder`` exists."""
     df.select(F.col(column).alias("value")).write.mode("errorifexists").text(folder)
 
 
