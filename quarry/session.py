@@ -26,7 +26,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     The cluster's own ``spark.checkpoint.dir`` is used as is; only when it is unset is a folder
     under the warehouse chosen.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server side owns the checkpoint folder
+        return shared_root(spark)
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -26,10 +26,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect) cannot tell
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def parse_listen_lines(log: DataFrame) -> DataFrame:
