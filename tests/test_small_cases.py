@@ -1,4 +1,8 @@
-"""Hand-worked cases: small rows built here, with the answers computed by hand."""
+"""Hand-worked cases: small rows built here, with the answers computed by hand.
+
+Every log line, cell, change and message below is made up for the test, including the
+deliberately broken ones.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +22,7 @@ def _log(spark, lines, src="a.log"):
 
 
 def test_listen_line_validity(spark):
+    # Made-up log lines, several deliberately malformed.
     lines = [
         "u1 t1 1 2 3",          # plain
         "u1 t1 1 2 3   ",       # trailing spaces are removed
@@ -42,6 +47,7 @@ def test_listen_line_validity(spark):
 
 
 def test_shop_line_validity(spark):
+    # Made-up sale lines, some deliberately malformed.
     lines = [
         "1_2_2019 s1 10 p1 c1",
         "01_02_2019 s1 10 p1 c1 x",   # padded date, sixth field
@@ -146,6 +152,7 @@ def test_overflow_fails_whatever_the_ansi_setting(spark, ansi):
 
 
 def test_malformed_matrices_are_reported(spark):
+    # Made-up matrices: one ragged, one with a non-number, one well formed.
     lines = spark.createDataFrame(
         [(0, "R", 0, "1 2"), (1, "R", 1, "1 2 3"), (2, "X", 0, "1 x"), (3, "G", 0, "5 6 "),
          (4, "G", 1, "-7 8")],
@@ -278,6 +285,7 @@ def test_smoothing_fills_empty_windows(spark):
 
 def test_points_parse_and_ratio(spark):
     t = dt.datetime(2026, 1, 1, 0, 0, 1)
+    # Made-up point lines, several deliberately unparsable.
     lines = ["0.5 0.5", "0.9 0.9 extra", "nan 0.1", "0.1", "", "1e-1 -2E-1 ", "0.1,0.2",
              " 0.1 0.2", "1e999 0"]
     pubs = spark.createDataFrame(
