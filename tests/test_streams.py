@@ -81,3 +81,42 @@ def test_revenue_stream(spark, root, scratch):
     got = _run_waves(spark, root, "shop_log", scratch, pipelines.revenue_by_category)
     valid = logs.valid_sales(read_table(spark, root, "shop_log"))
     _same(got, sales.revenue_by_category(valid).select("category", "revenue"))
+
+
+def test_live_windows_close_once_and_fold_with_state(spark, scratch):
+    import datetime as dt
+
+    from quarry.streaming import live
+
+    base = f"{scratch}/live-{uuid.uuid4().hex[:8]}"
+    landing, work = f"{base}/landing", f"{base}/work"
+    schema = "seq bigint, ts timestamp, topic string, kind string, client string, line string"
+    t0 = dt.datetime(2026, 1, 1, 0, 0, 0)
+
+    def point(seq, seconds, line):
+        return (seq, t0 + dt.timedelta(seconds=seconds), "points", "pub", "c", line)
+
+    # Made-up point messages: windows 0 and 2 early, then later points that close them.
+    first = [point(1, 0, "0.1 0.1"), point(2, 1, "0.9 0.9"), point(3, 9, "0.2 0.2"),
+             point(4, 1200, "0.3 0.3")]
+    # A copy of message 1 and a point for window 0 that comes after window 0 has closed.
+    second = [point(1, 0, "0.1 0.1"), point(5, 2, "0.5 0.5"), point(6, 2400, "0.9 0.9"),
+              point(7, 2404, "0.1 0.1")]
+    for rows in (first, second):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        live.closed_window_ratios(spark, landing, work, max_files=1)
+        smoothed = live.smooth_closed_windows(spark, work)
+
+    closed = {r.window_start: (r.n_points, r.n_inside) for r in
+              spark.read.parquet(f"{work}/ratios").collect()}
+    assert closed[t0] == (2, 1)  # the late point for window 0 was dropped, the copy too
+    assert closed[t0 + dt.timedelta(seconds=8)] == (1, 1)
+    got = [(r.window_start, r.x, r.smoothed) for r in smoothed.orderBy("window_start").collect()]
+    ratios = {w: 4.0 * k / n for w, (n, k) in closed.items()}
+    expect, s, w = [], None, min(ratios)
+    while w <= max(ratios):
+        x = ratios.get(w, 3.0)
+        s = x if s is None else (s + x) / 2
+        expect.append((w, x, s))
+        w += dt.timedelta(seconds=4)
+    assert got == expect
