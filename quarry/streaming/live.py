@@ -1,10 +1,11 @@
-"""Low-latency forms of the point-ratio streams, for dashboards that want each window once.
+"""Low-latency forms of the windowed feed streams, for dashboards that want each window once.
 
 Here windows close on a watermark: a window's ratio is emitted once, when event time has moved
 ``lateness`` past its end, and points arriving later than that are dropped. (The exact forms in
 ``quarry.streaming.pipelines`` count every late row instead, at the cost of never declaring a
 window final.) A second query folds the closed windows into the smoothed series, keeping only
 the last window and the last smoothed value as state, so a restart resumes the series exactly.
+The hashtag charts rank each closed window inside the micro-batch that closes it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from quarry.operators import feed
 from quarry.operators.feed import DEFAULT_RATIO
 from quarry.sources.tables import SCHEMAS
-from quarry.streaming.micro_batch import file_stream
+from quarry.streaming.micro_batch import BATCH_COLUMN, file_stream
 
 RATIO_SCHEMA = T.StructType(
     [
@@ -128,3 +129,48 @@ def smooth_closed_windows(
     )
     query.awaitTermination()
     return spark.read.schema(SMOOTHED_SCHEMA).parquet(f"{work}/smoothed")
+
+
+def closed_window_top_hashtags(
+    spark: SparkSession, source: str, work: str, glob: str | None = None,
+    max_files: int | None = None, size: str = "1 second", slide: str | None = None,
+    k: int = 10, lateness: str = "10 minutes",
+) -> DataFrame:
+    """Top-k hashtags per window, each window emitted once when the watermark closes it.
+
+    Counting runs in append mode, so every closed window arrives whole in one micro-batch and
+    is ranked there; each batch's ranks land in their own ``batch_id`` partition, so a replayed
+    batch rewrites itself.
+    """
+    stream = file_stream(spark, source, SCHEMAS["feed"], glob, max_files)
+    pubs = (
+        stream.where(F.col("kind") == "pub")
+        .withWatermark("ts", lateness)
+        .dropDuplicatesWithinWatermark(["seq"])
+    )
+    win = F.window("ts", size, slide) if slide else F.window("ts", size)
+    counts = (
+        feed.hashtag_occurrences(pubs)
+        .groupBy(win.alias("w"), "hashtag")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.col("w.start").alias("window_start"), "hashtag", "n")
+    )
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        feed.rank_window_counts(batch, k).withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(
+            f"{work}/top"
+        )
+
+    query = (
+        counts.writeStream.outputMode("append")
+        .foreachBatch(rank)
+        .option("checkpointLocation", f"{work}/top_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(
+        "window_start timestamp, rank int, hashtag string, n bigint"
+    ).parquet(f"{work}/top")

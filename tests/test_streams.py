@@ -120,3 +120,32 @@ def test_live_windows_close_once_and_fold_with_state(spark, scratch):
         expect.append((w, x, s))
         w += dt.timedelta(seconds=4)
     assert got == expect
+
+
+def test_live_top_hashtags_rank_closed_windows_once(spark, scratch):
+    import datetime as dt
+
+    from quarry.streaming import live
+
+    base = f"{scratch}/live-top-{uuid.uuid4().hex[:8]}"
+    landing, work = f"{base}/landing", f"{base}/work"
+    schema = "seq bigint, ts timestamp, topic string, kind string, client string, line string"
+    t0 = dt.datetime(2026, 1, 1, 0, 0, 0)
+
+    def post(seq, seconds, line):
+        return (seq, t0 + dt.timedelta(seconds=seconds), "news", "pub", "c", line)
+
+    # Made-up posts: window 0 in both waves (the second-wave one is too late), later posts
+    # move event time on so earlier windows close.
+    waves = [
+        [post(1, 0, "#a #b #a"), post(2, 0.5, "#b #c"), post(3, 700, "#z")],
+        [post(4, 0.2, "#c #c #c"), post(5, 1400, "#y"), post(2, 0.5, "#b #c")],
+    ]
+    for rows in waves:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        top = live.closed_window_top_hashtags(spark, landing, work, max_files=1)
+    got = sorted((r.window_start, r.rank, r.hashtag, r.n) for r in top.collect())
+    assert got == [
+        (t0, 1, "#a", 2), (t0, 2, "#b", 2), (t0, 3, "#c", 1),
+        (t0 + dt.timedelta(seconds=700), 1, "#z", 1),
+    ]
