@@ -37,7 +37,9 @@ def vehicle_lists(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def mechanic_vehicles(mechanics: DataFrame, vehicles: DataFrame, name: str = "vehicle_ids"):
+def mechanic_vehicles(
+    mechanics: DataFrame, vehicles: DataFrame, name: str = "vehicle_ids"
+) -> DataFrame:
     """Every mechanic with the sorted ids of their vehicles, an empty list when none."""
     lists = vehicle_lists(vehicles)
     empty = F.array().cast("array<bigint>")

@@ -433,7 +433,9 @@ def lookup_price(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def price_range(spark: SparkSession, root: str, lo: float = 50.0, hi: float = 100.0):
+def price_range(
+    spark: SparkSession, root: str, lo: float = 50.0, hi: float = 100.0
+) -> DataFrame:
     """Products priced strictly between lo and hi."""
     return store.price_range(read_table(spark, root, "product_dim"), lo, hi)
 
@@ -467,7 +469,9 @@ def ingest_shop_log(spark: SparkSession, root: str) -> DataFrame:
     return valid
 
 
-def revenue_for_year(spark: SparkSession, root: str, year: int = DEFAULT_YEAR_SHOP):
+def revenue_for_year(
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR_SHOP
+) -> DataFrame:
     """Total price of one year's sales."""
     return sales.revenue_for_year(_sales(spark, root), year)
 
@@ -496,7 +500,9 @@ def revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
     return sales.revenue_by_year(_sales(spark, root))
 
 
-def sales_of_year(spark: SparkSession, root: str, year: int = DEFAULT_YEAR_SHOP):
+def sales_of_year(
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR_SHOP
+) -> DataFrame:
     """One year's sale lines."""
     return sales.sales_of_year(_sales(spark, root), year)
 
