@@ -235,6 +235,17 @@ def ingest_listen_log(spark: SparkSession, root: str) -> DataFrame:
     return valid
 
 
+def log_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per file of the listening and shop logs: lines, valid lines and quarantined lines."""
+    listen = logs.quality_by_file(
+        logs.parse_listen_lines(read_table(spark, root, "listen_log")), "listen_log"
+    )
+    shop = logs.quality_by_file(
+        logs.parse_shop_lines(read_table(spark, root, "shop_log")), "shop_log"
+    )
+    return listen.unionByName(shop)
+
+
 def merge_listens(spark: SparkSession, root: str) -> DataFrame:
     """Counters summed per user and track."""
     return listens.merge_listens(_plays(spark, root))

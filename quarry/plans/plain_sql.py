@@ -376,6 +376,33 @@ pairs AS (
 SELECT user_id || track_id AS row_key, CAST(count(*) AS BIGINT) AS n_pairs
 FROM pairs GROUP BY 1 HAVING count(*) >= 2"""
 
+LOG_QUALITY_BY_FILE = f"""
+WITH listen_lines AS (
+  SELECT src, line,
+    string_split(regexp_replace(line, ' +$', ''), ' ') AS f FROM listen_log
+),
+listen_ok AS (
+  SELECT src, coalesce(line IS NOT NULL AND len(f) >= 5 AND {_int('f[3]')} IS NOT NULL
+    AND {_int('f[4]')} IS NOT NULL AND {_int('f[5]')} IS NOT NULL, false) AS ok
+  FROM listen_lines
+),
+shop_lines AS (
+  SELECT src, line, string_split(regexp_replace(line, ' +$', ''), ' ') AS f FROM shop_log
+),
+shop_ok AS (
+  SELECT src, coalesce(line IS NOT NULL AND len(f) >= 5 AND len(string_split(f[1], '_')) >= 3
+    AND {_int('f[3]')} IS NOT NULL, false) AS ok
+  FROM shop_lines
+)
+SELECT 'listen_log' AS log, src, CAST(count(*) AS BIGINT) AS n_lines,
+  CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS n_valid,
+  CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS n_quarantined
+FROM listen_ok GROUP BY src
+UNION ALL
+SELECT 'shop_log', src, CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE ok) AS BIGINT),
+  CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT)
+FROM shop_ok GROUP BY src"""
+
 ROW_INDEX = """
 SELECT line_no, CAST(row_number() OVER (ORDER BY src, line_no) - 1 AS BIGINT) AS pos
 FROM listen_log"""

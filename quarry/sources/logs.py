@@ -110,6 +110,15 @@ def valid_sales(log: DataFrame) -> DataFrame:
     return keep_rows(parse_shop_lines(log), "is_valid").select(*SHOP_COLUMNS)
 
 
+def quality_by_file(parsed: DataFrame, log: str) -> DataFrame:
+    """Per source file of a parsed log: lines, valid lines and quarantined lines."""
+    return parsed.groupBy("src").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("is_valid")).alias("n_valid"),
+        F.count_if(~F.col("is_valid")).alias("n_quarantined"),
+    ).select(F.lit(log).alias("log"), "src", "n_lines", "n_valid", "n_quarantined")
+
+
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Invalid lines of a parsed log, with their raw text."""
     return keep_rows(parsed, "is_valid", keep=False).select(*QUARANTINE_COLUMNS)
