@@ -49,6 +49,26 @@ def hit_parade(stats: DataFrame, any_listener: bool = False) -> DataFrame:
     return ranked(chart, order).select("rank", "track_id", "listeners", "score")
 
 
+def listening_by_day(plays_with_src: DataFrame) -> DataFrame:
+    """Per log day (the ``d=YYYY-MM-DD`` folder of the source file): valid lines, plays, skips
+    and distinct users. Lines from files outside a day folder fall under a null day."""
+    day = F.regexp_extract("src", r"(?:^|/)d=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    dated = plays_with_src.withColumn("day", F.when(day != "", day))
+    # Users are first reduced to one row per (day, user), so the distinct count is a plain
+    # count after a partially aggregated shuffle.
+    per_user = dated.groupBy("day", "user_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        exact_sum(F.col("local_plays") + F.col("radio_plays")).alias("_plays"),
+        exact_sum("skips").alias("_skips"),
+    )
+    return per_user.groupBy("day").agg(
+        exact_sum("_lines").alias("n_lines"),
+        exact_sum("_plays").alias("plays"),
+        exact_sum("_skips").alias("skips"),
+        F.count(F.lit(1)).alias("users"),
+    )
+
+
 def user_listening_totals(plays: DataFrame) -> DataFrame:
     """Per user: plays (local + radio), skips and the number of distinct tracks.
 

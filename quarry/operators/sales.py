@@ -27,6 +27,13 @@ def revenue_by_year(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_store_year(sales: DataFrame) -> DataFrame:
+    """Per (store, year text): revenue and number of sale lines."""
+    return sales.groupBy("store", "year").agg(
+        exact_sum("price").alias("revenue"), F.count(F.lit(1)).alias("n_lines")
+    )
+
+
 def revenue_by_category(sales: DataFrame) -> DataFrame:
     """Per category text: revenue, and ``line`` = ``category:revenue`` as the text sink has it."""
     return (

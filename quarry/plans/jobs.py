@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import changes, feed, fleet, listens, matrix, records, sales, store
+from quarry.functions.text import keep_rows
 from quarry.operators.ordering import with_position
 from quarry.session import run_folder, run_namespace
 from quarry.sources import catalog, cells, logs
@@ -301,6 +302,13 @@ def listen_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     return listens.listen_key_collisions(pairs)
 
 
+def listening_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Valid lines, plays, skips and distinct users per log day."""
+    parsed = logs.parse_listen_lines(read_table(spark, root, "listen_log"))
+    valid = keep_rows(parsed, "is_valid").select("src", *logs.LISTEN_COLUMNS)
+    return listens.listening_by_day(valid)
+
+
 def user_listening_totals(spark: SparkSession, root: str) -> DataFrame:
     """Plays, skips and distinct tracks per user."""
     return listens.user_listening_totals(_plays(spark, root))
@@ -506,6 +514,11 @@ def top_products_by_category(spark: SparkSession, root: str, k: int = 3) -> Data
     return sales.top_products_by_category(_sales(spark, root), k)
 
 
+def revenue_by_store_year(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and line count per store and year."""
+    return sales.revenue_by_store_year(_sales(spark, root))
+
+
 def revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and line count per year."""
     return sales.revenue_by_year(_sales(spark, root))

@@ -346,6 +346,19 @@ SELECT CAST(row_number() OVER (ORDER BY any_listeners DESC, score DESC, track_id
   track_id, any_listeners AS listeners, score
 FROM stats"""
 
+_PLAYS_WITH_SRC = (
+    _PLAYS.strip()
+    .replace("SELECT line_no, string_split", "SELECT line_no, src, string_split")
+    .replace("SELECT line_no, f[1] AS user_id", "SELECT line_no, src, f[1] AS user_id")
+)
+
+LISTENING_BY_DAY = f"""
+WITH {_PLAYS_WITH_SRC}
+SELECT nullif(regexp_extract(src, '(?:^|/)d=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS day,
+  CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(local_plays + radio_plays) AS BIGINT) AS plays,
+  CAST(sum(skips) AS BIGINT) AS skips, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM plays GROUP BY 1"""
+
 USER_LISTENING_TOTALS = f"""
 WITH {_PLAYS.strip()}
 SELECT user_id, CAST(sum(local_plays + radio_plays) AS BIGINT) AS plays,
@@ -575,6 +588,11 @@ SELECT category, CAST(rn AS INTEGER) AS rank, product, CAST(n AS BIGINT) AS n_li
   SELECT *, row_number() OVER (PARTITION BY category ORDER BY n DESC, product) AS rn FROM counts)
 WHERE rn <= 3"""
 
+REVENUE_BY_STORE_YEAR = f"""
+WITH {_SALES.strip()}
+SELECT store, year, CAST(sum(price) AS BIGINT) AS revenue, CAST(count(*) AS BIGINT) AS n_lines
+FROM sales GROUP BY store, year"""
+
 SALES_OF_YEAR = f"""
 WITH {_SALES.strip()}
 SELECT line_no, store, product, price FROM sales WHERE year = '2019'"""
