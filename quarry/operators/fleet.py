@@ -98,6 +98,15 @@ def vehicle_owner_pairs(vehicles: DataFrame) -> DataFrame:
     )
 
 
+def vehicles_per_owner(vehicles: DataFrame) -> DataFrame:
+    """Per owner id in the vehicles' owner maps: vehicles owned, and how many as first owner."""
+    pairs = vehicle_owner_pairs(vehicles)
+    return pairs.groupBy("owner_id").agg(
+        F.count_distinct("vehicle_id").alias("n_vehicles"),
+        F.count_if(F.col("owner_no") == 1).alias("n_first_owner"),
+    )
+
+
 def owner_records(current_cells: DataFrame) -> DataFrame:
     """Owner records from the store's current ``owners`` cells of family ``info``."""
     cells = current_cells.where(

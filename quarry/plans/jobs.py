@@ -203,6 +203,11 @@ def vehicle_owner_pairs(spark: SparkSession, root: str) -> DataFrame:
     return fleet.vehicle_owner_pairs(read_table(spark, root, "vehicles"))
 
 
+def vehicles_per_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles owned per owner id, and how many of them as first owner."""
+    return fleet.vehicles_per_owner(read_table(spark, root, "vehicles"))
+
+
 def lookup_owner_records(spark: SparkSession, root: str) -> DataFrame:
     """Owner records of every owner a vehicle references."""
     return fleet.lookup_owner_records(

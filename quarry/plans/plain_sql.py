@@ -310,6 +310,12 @@ VEHICLE_OWNER_PAIRS = """
 SELECT vehicle_id, reg_number, e.key AS owner_no, e.value AS owner_id
 FROM (SELECT vehicle_id, reg_number, unnest(map_entries(owners)) AS e FROM vehicles)"""
 
+VEHICLES_PER_OWNER = f"""
+WITH pairs AS ({VEHICLE_OWNER_PAIRS})
+SELECT owner_id, CAST(count(DISTINCT vehicle_id) AS BIGINT) AS n_vehicles,
+  CAST(count(*) FILTER (WHERE owner_no = 1) AS BIGINT) AS n_first_owner
+FROM pairs GROUP BY owner_id"""
+
 LOOKUP_OWNER_RECORDS = f"""
 WITH {_OWNERS.strip()},
 keys AS (SELECT DISTINCT unnest(map_values(owners)) AS owner_id FROM vehicles)
