@@ -23,9 +23,16 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["seq"])
 
 
-def publications(feed: DataFrame) -> DataFrame:
-    """Distinct ``pub`` messages."""
-    return distinct_messages(feed.where(F.col("kind") == "pub"))
+def publications(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct ``pub`` messages, optionally with only ``columns`` (``seq`` is always kept).
+
+    Copies of a message are identical rows, so projecting before de-duplication gives the same
+    messages while the shuffle on ``seq`` carries only the columns a job reads.
+    """
+    pubs = feed.where(F.col("kind") == "pub")
+    if columns is not None:
+        pubs = pubs.select("seq", *[c for c in columns if c != "seq"])
+    return distinct_messages(pubs)
 
 
 def hashtag_fields(line: Column) -> Column:

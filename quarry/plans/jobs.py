@@ -543,23 +543,23 @@ def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFr
 
 # --- feed (batch forms) ------------------------------------------------------------------
 
-def _pubs(spark: SparkSession, root: str) -> DataFrame:
-    return feed.publications(read_table(spark, root, "feed"))
+def _pubs(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    return feed.publications(read_table(spark, root, "feed"), columns)
 
 
 def extract_hashtags(spark: SparkSession, root: str) -> DataFrame:
     """Every hashtag occurrence with its message and field position."""
-    return feed.extract_hashtags(_pubs(spark, root))
+    return feed.extract_hashtags(_pubs(spark, root, ["line"]))
 
 
 def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
     """Hashtags with at least 1% of all occurrences."""
-    return feed.approx_top_hashtags(feed.extract_hashtags(_pubs(spark, root)))
+    return feed.approx_top_hashtags(feed.extract_hashtags(_pubs(spark, root, ["line"])))
 
 
 def letter_count(spark: SparkSession, root: str) -> DataFrame:
     """Non-space characters per topic."""
-    return feed.letter_count(_pubs(spark, root))
+    return feed.letter_count(_pubs(spark, root, ["topic", "line"]))
 
 
 

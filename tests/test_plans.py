@@ -36,7 +36,8 @@ def test_no_all_pairs_joins(spark, data_dir, capsys, name):
         ("revenue_for_year", "shop_log", {"line_no", "src", "line"}),
         ("registrations_by_brand", "vehicles", {"model_id", "first_year"}),
         ("sales_count_by_category", "sale_records", {"product_id"}),
-        ("letter_count", "feed", {"seq", "ts", "topic", "kind", "client", "line"}),
+        ("letter_count", "feed", {"seq", "topic", "kind", "line"}),
+        ("extract_hashtags", "feed", {"seq", "kind", "line"}),
     ],
 )
 def test_scans_prune_columns(spark, data_dir, capsys, name, table, allowed):
