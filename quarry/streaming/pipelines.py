@@ -47,9 +47,11 @@ def ingest_feed(
     return spark.read.schema(SCHEMAS["feed"]).parquet(f"{work}/table")
 
 
-def _pubs_stream(spark, source, glob, max_files):
-    stream = _feed_stream(spark, source, glob, max_files)
-    return stream.where(F.col("kind") == "pub").dropDuplicates(["seq"])
+def _pubs_stream(spark, source, glob, max_files, columns):
+    # Copies of a message are identical, so only the columns a job reads travel to the
+    # de-duplication shuffle.
+    stream = _feed_stream(spark, source, glob, max_files).where(F.col("kind") == "pub")
+    return stream.select("seq", *columns).dropDuplicates(["seq"])
 
 
 def window_ratio(
@@ -65,9 +67,10 @@ def window_ratio(
             "window_start", "window_end", "n_points", "n_inside"
         )
 
+    stream = _pubs_stream(spark, source, glob, max_files, ["ts", "topic", "line"])
     for _ in range(1 + restarts):
-        run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
-                     f"{work}/checkpoint")
+        run_partials(stream, partial, f"{work}/partials", f"{work}/checkpoint")
+
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start", "window_end").agg(
             F.sum("n_points").alias("n_points"), F.sum("n_inside").alias("n_inside")
@@ -109,8 +112,8 @@ def top_hashtags(
         )
 
     for _ in range(1 + restarts):
-        run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
-                     f"{work}/checkpoint")
+        run_partials(_pubs_stream(spark, source, glob, max_files, ["ts", "line"]), partial,
+                     f"{work}/partials", f"{work}/checkpoint")
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start", "hashtag").agg(F.sum("n").alias("n"))
 
@@ -132,8 +135,8 @@ def hashtag_totals(
         return feed.hashtag_totals(feed.hashtag_occurrences(batch))
 
     for _ in range(1 + restarts):
-        run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
-                     f"{work}/checkpoint")
+        run_partials(_pubs_stream(spark, source, glob, max_files, ["ts", "line"]), partial,
+                     f"{work}/partials", f"{work}/checkpoint")
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hashtag").agg(F.sum("n").alias("n"))
 
@@ -203,8 +206,8 @@ def topic_latest(
         return feed.topic_latest(batch)
 
     for _ in range(1 + restarts):
-        run_partials(_pubs_stream(spark, source, glob, max_files), partial, f"{work}/partials",
-                     f"{work}/checkpoint")
+        run_partials(_pubs_stream(spark, source, glob, max_files, ["ts", "topic", "line"]),
+                     partial, f"{work}/partials", f"{work}/checkpoint")
     def merge(rows: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct("seq", "ts", "message"), F.struct("ts", "seq"))
         return rows.groupBy("topic").agg(latest.alias("_m")).select(
