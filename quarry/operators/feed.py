@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import finite_double_or_null, split_fields
+from quarry.functions.text import finite_double_or_null, keep_rows, split_fields
 
 # Smoothing halves the weight of a window at every step, so after this many steps a window's
 # contribution is below 2^-64 of its value, far under the precision of a double.
@@ -134,7 +134,8 @@ def points(pubs: DataFrame, topic: str = "points") -> DataFrame:
         finite_double_or_null(F.try_element_at(f, F.lit(1))).alias("x"),
         finite_double_or_null(F.try_element_at(f, F.lit(2))).alias("y"),
     )
-    return parsed.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    flagged = parsed.withColumn("_ok", F.col("x").isNotNull() & F.col("y").isNotNull())
+    return keep_rows(flagged, "_ok")
 
 
 def window_ratio(pts: DataFrame, size: str = "4 seconds", scale: float = 4.0) -> DataFrame:
