@@ -1,9 +1,9 @@
 """Exactly-once, lateness-proof streaming aggregates built from per-batch partial results.
 
 Structured Streaming's append mode needs a watermark and drops rows older than it, and the last
-windows of a finite replay never close. The jobs here instead let every micro-batch aggregate
-its own rows and write that partial result into a folder partitioned by ``batch_id``, replacing
-only that partition. A replayed batch (after a crash, Spark re-runs the same batch id over the
+windows of a finite replay never close. The pipelines built on these helpers instead let every
+micro-batch aggregate its own rows and write that partial result into a folder partitioned by
+``batch_id``, replacing only that partition. A replayed batch (after a crash, Spark re-runs the same batch id over the
 same offsets) overwrites its own partition, so a restart from the checkpoint never loses or
 doubles anything, and a row counts however late it arrives. The current answer is the partials
 re-aggregated, which is small: one row per key per batch that touched it. Long-lived streams
