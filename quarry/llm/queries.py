@@ -9,6 +9,7 @@ from quarry.llm import (
     license_index,
     line_windows,
     secret_scan,
+    shingle_join,
     spaced_seeds,
     token_trie,
     weak_quality,
@@ -107,3 +108,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return shingle_join.link_similar(_table(spark, root, "documents"), width=4, percent=85)
