@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
+    backoff_scores,
+    language_evidence,
     license_index,
     line_windows,
     secret_scan,
@@ -113,3 +115,34 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return shingle_join.link_similar(_table(spark, root, "documents"), width=4, percent=85)
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How usual every document's wording is in the corpus, by a bigram model."""
+    return backoff_scores.score_texts(_table(spark, root, "documents"))
+
+
+def _either(**ids):
+    return F.struct(*(column.cast("long").alias(name) for name, column in ids.items()))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document and every web page; one of ``doc_id`` and ``page_id`` is null.
+
+    A document's source is its host; it has no markup and no address suffix.
+    """
+    docs = _table(spark, root, "documents")
+    nothing = F.lit(None).cast("string")
+    read = docs.select(
+        _either(doc_id=F.col("doc_id"), page_id=F.lit(None)).alias("id"),
+        "text",
+        nothing.alias("declared"),
+        F.col("source").alias("host"),
+        nothing.alias("suffix"),
+    )
+    pages = language_evidence.page_evidence(_table(spark, root, "pages")).withColumn(
+        "id", _either(doc_id=F.lit(None), page_id=F.col("id"))
+    )
+    model = language_evidence.train_text_model(docs)
+    found = language_evidence.identify(read.unionByName(pages), model)
+    return found.select("id.*", "lang", "probability")

@@ -110,10 +110,10 @@ def _frequencies(docs: DataFrame, width: int, text_col: str) -> np.ndarray:
 
 
 def _describe(codes_of: np.ndarray, levels: np.ndarray, percent: int) -> tuple:
-    """Size, identity, prefix and parity bitmap of a set."""
+    """Size, identity, prefix, parity bitmap, and 256-bit parity bitmap of a set."""
     n = len(codes_of)
     if not n:
-        return 0, None, [], b""
+        return 0, None, [], b"", []
     order = np.lexsort((codes_of, levels[(codes_of >> np.uint64(44)).astype(np.int64)]))
     prefix = codes_of[order[: n - -(-percent * n // 100) + 1]]
     bits = 1 << max(6, (2 * n - 1).bit_length())
@@ -123,6 +123,11 @@ def _describe(codes_of: np.ndarray, levels: np.ndarray, percent: int) -> tuple:
         xxhash.xxh3_128_digest(codes_of.tobytes()),
         np.sort(prefix).view(np.int64).tolist(),
         np.packbits(parity.astype(np.uint8)).tobytes(),
+        np.packbits(
+            (np.bincount((codes_of & np.uint64(255)).astype(np.int64), minlength=256) & 1).astype(bool)
+        )
+        .view(np.int64)
+        .tolist(),
     )
 
 
@@ -212,7 +217,7 @@ def link_similar(
         codes = _Codes()
         return [_describe(shingle_set(t, width, codes), levels.value, percent) for t in texts]
 
-    outputs = "n int, same binary, prefix array<long>, bits binary"
+    outputs = "n int, same binary, prefix array<long>, bits binary, short array<long>"
     rows = cut_lineage(map_texts(docs, describe, outputs, id_col, text_col)).withColumnRenamed(
         id_col, "id"
     )
@@ -222,7 +227,7 @@ def link_similar(
     alike = Window.partitionBy("n", "prefix")
     members = cut_lineage(
         with_words.join(first, (rows["same"] == first["same"]) & (rows["id"] == first["node"]))
-        .select("node", "n", "prefix", "bits", F.min("node").over(alike).alias("group"))
+        .select("node", "n", "prefix", "bits", "short", F.min("node").over(alike).alias("group"))
         .withColumn("prefix", F.when(F.col("node") == F.col("group"), F.col("prefix")))
     )
 
@@ -257,11 +262,14 @@ def link_similar(
 
     # What is left are pairs in different components. In each shingle's list, groups outside its
     # most common component meet all others; a group whose members differ is always outside.
-    placed = members.join(known, "node", "left").select(
-        "node", "group", F.coalesce("component", "node").alias("part")
-    )
+    # Short parity bitmaps, whose distance no two sets can be below, settle most of them there.
+    known = members.join(known, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    placed = known.select("node", "group", "part")
     states = placed.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    states = states.select("group", F.when(F.col("low") == F.col("high"), F.col("low")).alias("part"))
+    marks = [F.get("short", k).alias(f"mark{k}") for k in range(4)]
+    states = states.join(
+        members.where("node = group").select("group", *marks), "group"
+    ).withColumn("part", F.when(F.col("low") == F.col("high"), F.col("low"))).drop("low", "high")
     lists = cut_lineage(shared.select("shingle", "group", "n").join(states, "group"))
     main = (
         lists.groupBy("shingle", "part")
@@ -272,13 +280,18 @@ def link_similar(
     outside = (
         lists.join(main, "shingle")
         .where("part is null or part != main")
-        .select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("group", "n", "part")))
+        .select("shingle", *(F.col(c).alias(f"{c}_a") for c in lists.columns if c != "shingle"))
+    )
+    differ = sum(
+        (F.bit_count(F.col(f"mark{k}_a").bitwiseXOR(F.col(f"mark{k}"))) for k in range(1, 4)),
+        F.bit_count(F.col("mark0_a").bitwiseXOR(F.col("mark0"))),
     )
     apart = (
         outside.join(lists, "shingle")
         .where(
             (F.col("group_a") != F.col("group"))
             & close("n_a", "n")
+            & (differ * (100 + percent) <= (F.col("n_a") + F.col("n")) * (100 - percent))
             & (F.col("part_a").isNull() | F.col("part").isNull() | (F.col("part_a") != F.col("part")))
         )
         .select(F.least("group_a", "group").alias("x"), F.greatest("group_a", "group").alias("y"))
