@@ -13,6 +13,7 @@ from quarry.llm import (
     secret_scan,
     shingle_join,
     spaced_seeds,
+    suffix_index,
     token_trie,
     weak_quality,
 )
@@ -146,3 +147,15 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_evidence.train_text_model(docs)
     found = language_evidence.identify(read.unionByName(pages), model)
     return found.select("id.*", "lang", "probability")
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once 100-byte passages stay only where they come first."""
+    cut = suffix_index.cut_repeated_passages(_table(spark, root, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
