@@ -93,20 +93,23 @@ def score_texts(
     )
     schema = "block long, part int, keys binary, counts binary"
 
+    def deal(documents: list[list[np.ndarray]]) -> tuple:
+        """A block's distinct n-grams by partition of the count table, and where each begins."""
+        keys, counts = _distinct(documents)
+        part = ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+        order_of = np.argsort(part, kind="stable")
+        keys, counts, part = keys[order_of], counts[order_of], part[order_of]
+        return keys, counts, part, np.flatnonzero(np.diff(part, prepend=-1))
+
     def count(table: pa.Table) -> pa.Table:
-        keys, counts = _distinct(_block_grams(table["text"], order))
-        part = (keys >> np.uint64(32)) % np.uint64(parts)
-        rows = []
-        for p in range(parts):
-            mine = part == p
-            rows.append((p, keys[mine].tobytes(), counts[mine].astype(np.int64).tobytes()))
-        part, keys, counts = zip(*rows, strict=True)
+        keys, counts, part, cuts = deal(_block_grams(table["text"], order))
+        packed = [[p.tobytes() for p in np.split(x, cuts)[1:]] for x in (keys, counts)]
         return pa.table(
             {
-                "block": pa.array([table["block"][0].as_py()] * parts, pa.int64()),
-                "part": pa.array(part, pa.int32()),
-                "keys": pa.array(keys, pa.binary()),
-                "counts": pa.array(counts, pa.binary()),
+                "block": pa.array([table["block"][0].as_py()] * len(cuts), pa.int64()),
+                "part": pa.array(part[cuts], pa.int32()),
+                "keys": pa.array(packed[0], pa.binary()),
+                "counts": pa.array(packed[1], pa.binary()),
             }
         )
 
@@ -116,23 +119,26 @@ def score_texts(
         _, at = np.unique(np.concatenate(keys), return_inverse=True)
         # Sums of whole numbers stay exact in doubles up to 2**53.
         totals = np.bincount(at, weights=counts)[at].astype(np.int64)
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
-        totals = [t.tobytes() for t in np.split(totals, cuts)]
-        return table.set_column(3, "counts", pa.array(totals, pa.binary()))
+        totals = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+        return table.drop_columns(["keys", "counts"]).append_column(
+            "totals", pa.array([t.tobytes() for t in totals], pa.binary())
+        )
 
     counted = dealt.groupBy("block").applyInArrow(count, schema)
-    totals = counted.groupBy("part").applyInArrow(add, schema)
+    totals = counted.groupBy("part").applyInArrow(add, "block long, part int, totals binary")
     words = spark.sparkContext.broadcast(
         docs.agg(F.sum(F.regexp_count(text_col, F.lit(r"[^ \t-\r]+"))).alias("n")).first()["n"] or 0
     )
     out = StructType([docs.schema[id_col], *StructType.fromDDL("n_words long, score double")])
 
     def score(texts: pa.Table, table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
+        grams = _block_grams(texts["text"], order)
+        keys, *_ = deal(grams)
+        # The totals come back in the order in which the block sent its n-grams.
+        table = table.sort_by("part")
+        counts = np.frombuffer(b"".join(table["totals"].to_pylist()), np.int64)
         order_of = np.argsort(keys)
         keys, counts = keys[order_of], counts[order_of]
-        grams = _block_grams(texts["text"], order)
         sizes = [len(g[0]) for g in grams]
         scores = [
             _score(g, keys, counts, words.value) if n else None
