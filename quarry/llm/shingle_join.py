@@ -26,7 +26,7 @@ from quarry.llm.components import connected_components
 from quarry.session import cut_lineage
 
 #: Counters of the frequency sketch, and how many of them travel in one row.
-COUNTERS, CHUNK = 1 << 20, 1 << 12
+COUNTERS, CHUNK = 1 << 22, 1 << 13
 #: Neighbours under each shared shingle that a document is compared with at first.
 NEIGHBOURS = 4
 #: Up to so many documents with candidates are broadcast to pick texts; more are joined.
@@ -69,15 +69,15 @@ def _frequencies(docs: DataFrame, width: int, text_col: str) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
             codes = _Codes()
             for text in batch.column(0).to_pylist():
-                buckets = shingle_set(text, width, codes) >> np.uint64(44)
+                buckets = shingle_set(text, width, codes) >> np.uint64(42)
                 np.add.at(counts, buckets.astype(np.int64), 1)
         for at in range(0, COUNTERS, CHUNK):
             yield pa.RecordBatch.from_pydict(
-                {"chunk": pa.array([at], pa.int32()), "counts": [counts[at : at + CHUNK].tobytes()]}
+                {"chunk": pa.array([at], pa.int32()), "counts": [counts[at : at + CHUNK].astype(np.int64).tobytes()]}
             )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +110,11 @@ def _frequencies(docs: DataFrame, width: int, text_col: str) -> np.ndarray:
 
 
 def _describe(codes_of: np.ndarray, levels: np.ndarray, percent: int) -> tuple:
-    """Size, identity, prefix, parity bitmap, and 256-bit parity bitmap of a set."""
+    """Size, identity, prefix, parity bitmap, and 512-bit parity bitmap of a set."""
     n = len(codes_of)
     if not n:
         return 0, None, [], b"", []
-    order = np.lexsort((codes_of, levels[(codes_of >> np.uint64(44)).astype(np.int64)]))
+    order = np.lexsort((codes_of, levels[(codes_of >> np.uint64(42)).astype(np.int64)]))
     prefix = codes_of[order[: n - -(-percent * n // 100) + 1]]
     bits = 1 << max(6, (2 * n - 1).bit_length())
     parity = np.bincount((codes_of & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
@@ -124,7 +124,7 @@ def _describe(codes_of: np.ndarray, levels: np.ndarray, percent: int) -> tuple:
         np.sort(prefix).view(np.int64).tolist(),
         np.packbits(parity.astype(np.uint8)).tobytes(),
         np.packbits(
-            (np.bincount((codes_of & np.uint64(255)).astype(np.int64), minlength=256) & 1).astype(bool)
+            (np.bincount((codes_of & np.uint64(511)).astype(np.int64), minlength=512) & 1).astype(bool)
         )
         .view(np.int64)
         .tolist(),
@@ -266,7 +266,7 @@ def link_similar(
     known = members.join(known, "node", "left").withColumn("part", F.coalesce("component", "node"))
     placed = known.select("node", "group", "part")
     states = placed.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    marks = [F.get("short", k).alias(f"mark{k}") for k in range(4)]
+    marks = [F.get("short", k).alias(f"mark{k}") for k in range(8)]
     states = states.join(
         members.where("node = group").select("group", *marks), "group"
     ).withColumn("part", F.when(F.col("low") == F.col("high"), F.col("low"))).drop("low", "high")
@@ -283,7 +283,7 @@ def link_similar(
         .select("shingle", *(F.col(c).alias(f"{c}_a") for c in lists.columns if c != "shingle"))
     )
     differ = sum(
-        (F.bit_count(F.col(f"mark{k}_a").bitwiseXOR(F.col(f"mark{k}"))) for k in range(1, 4)),
+        (F.bit_count(F.col(f"mark{k}_a").bitwiseXOR(F.col(f"mark{k}"))) for k in range(1, 8)),
         F.bit_count(F.col("mark0_a").bitwiseXOR(F.col("mark0"))),
     )
     apart = (
