@@ -27,7 +27,7 @@ SPLIT = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Encoded words and checked token pairs kept between blocks; both start anew beyond this.
-CACHE_WORDS, CACHE_PAIRS = 600_000, 1_000_000
+CACHE_WORDS, CACHE_PAIRS = 250_000, 300_000
 
 
 class Vocabulary(NamedTuple):
