@@ -26,9 +26,18 @@ def exact_multiply(a: Column, b: Column) -> Column:
         F.lit("64-bit overflow in multiplication"))).otherwise(r)
 
 
+def wide(c: Column | str) -> Column:
+    """A 64-bit integer as a decimal, so that sums of a few of them cannot overflow."""
+    return _col(c).cast("decimal(20,0)")
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Sum as an aggregate; null over no values, an error if the 64-bit total overflows."""
-    c = _col(c)
-    total = F.try_sum(c)
-    return F.when(total.isNull() & (F.count(c) > 0), F.raise_error(
-        F.lit("64-bit overflow in sum"))).otherwise(total)
+    """Sum as an aggregate; null over no values, an error if the total does not fit 64 bits.
+
+    Partial sums may exceed 64 bits, so the outcome does not depend on how rows are partitioned.
+    """
+    total = F.sum(_col(c).cast("decimal(24,0)"))
+    fits = total.between(F.lit(str(-(2**63))).cast("decimal(20,0)"), F.lit(str(2**63 - 1)).cast("decimal(20,0)"))
+    return F.when(~fits, F.raise_error(F.lit("64-bit overflow in sum"))).otherwise(
+        total.cast("bigint")
+    )

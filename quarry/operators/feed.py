@@ -20,7 +20,7 @@ DEFAULT_RATIO = 3.0
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """One row per ``seq``; redelivered copies are identical rows and collapse."""
-    return feed.dropDuplicates(["seq"])
+    return feed.distinct()
 
 
 def publications(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.arith import exact_sum
+from quarry.functions.arith import exact_sum, wide
 from quarry.functions.text import int64_or_null
 from quarry.operators.ordering import ranked
 
@@ -27,11 +27,11 @@ def merge_listens(plays: DataFrame) -> DataFrame:
 def track_stats(merged: DataFrame) -> DataFrame:
     """Per track: ``listeners`` (users whose local + radio plays are above 0), ``any_listeners``
     (every user with a merged row) and ``score`` (sum of local + radio - skips)."""
-    heard = F.col("local_plays") + F.col("radio_plays")
+    heard = wide("local_plays") + wide("radio_plays")
     return merged.groupBy("track_id").agg(
         F.count_if(heard > 0).alias("listeners"),
         F.count(F.lit(1)).alias("any_listeners"),
-        F.sum(heard - F.col("skips")).alias("score"),
+        exact_sum(heard - wide("skips")).alias("score"),
     )
 
 
@@ -58,7 +58,7 @@ def listening_by_day(plays_with_src: DataFrame) -> DataFrame:
     # count after a partially aggregated shuffle.
     per_user = dated.groupBy("day", "user_id").agg(
         F.count(F.lit(1)).alias("_lines"),
-        exact_sum(F.col("local_plays") + F.col("radio_plays")).alias("_plays"),
+        exact_sum(wide("local_plays") + wide("radio_plays")).alias("_plays"),
         exact_sum("skips").alias("_skips"),
     )
     return per_user.groupBy("day").agg(
@@ -79,8 +79,8 @@ def user_listening_totals(plays: DataFrame) -> DataFrame:
         merge_listens(plays)
         .groupBy("user_id")
         .agg(
-            F.sum(F.col("local_plays") + F.col("radio_plays")).alias("plays"),
-            F.sum("skips").alias("skips"),
+            exact_sum(wide("local_plays") + wide("radio_plays")).alias("plays"),
+            exact_sum("skips").alias("skips"),
             F.count(F.lit(1)).alias("tracks"),
         )
     )
@@ -91,10 +91,11 @@ def approx_track_listeners(plays: DataFrame, lg_config_k: int = 14) -> DataFrame
 
     The sketch keeps exact coupon lists while a track has few users and switches to HLL
     registers (relative standard error about 1.04 / sqrt(2^k)) as they grow, so memory per
-    track stays small and partial sketches merge across tasks.
+    track stays small and partial sketches merge across tasks. Ids get a letter in front, since
+    sketches pass over empty text and an empty user id counts.
     """
     return plays.groupBy("track_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("users")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_config_k)).alias("users")
     )
 
 

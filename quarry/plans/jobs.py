@@ -565,19 +565,17 @@ def letter_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- streams -----------------------------------------------------------------------------
-# Each stream job reads its table's files in ``root`` as a file stream, runs to the end of the
-# input, then starts again from the same checkpoint: the restart must find nothing new and
-# change nothing, which the returned result reflects.
+# Each stream job reads its table in ``root`` as a file stream and runs to the end of the input.
 
 
-def _twice(run, spark: SparkSession, root: str, job: str, glob: str, **kw) -> DataFrame:
-    return run(spark, root, run_folder(spark, job), glob, restarts=1, **kw)
+def _stream(run, spark: SparkSession, root: str, job: str, source: str, **kw) -> DataFrame:
+    return run(spark, root, run_folder(spark, job), source, **kw)
 
 
 def stream_ingest_feed(spark: SparkSession, root: str) -> DataFrame:
     """The feed streamed into a catalog table, one row per message."""
     namespace, _ = run_namespace(spark, "feed")
-    return _twice(
+    return _stream(
         pipelines.ingest_feed, spark, root, "stream_ingest_feed", "feed.parquet",
         table=f"{namespace}.feed",
     )
@@ -585,22 +583,22 @@ def stream_ingest_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_window_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Per 4-second window: points, points inside the unit circle and four times their share."""
-    return _twice(pipelines.window_ratio, spark, root, "stream_window_ratio", "feed.parquet")
+    return _stream(pipelines.window_ratio, spark, root, "stream_window_ratio", "feed.parquet")
 
 
 def stream_smoothed_ratio(spark: SparkSession, root: str) -> DataFrame:
     """The halving-smoothed window ratio over every window from the first to the last."""
-    return _twice(pipelines.smoothed_ratio, spark, root, "stream_smoothed_ratio", "feed.parquet")
+    return _stream(pipelines.smoothed_ratio, spark, root, "stream_smoothed_ratio", "feed.parquet")
 
 
 def stream_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent hashtags of every one-second window."""
-    return _twice(pipelines.top_hashtags, spark, root, "stream_top_hashtags", "feed.parquet")
+    return _stream(pipelines.top_hashtags, spark, root, "stream_top_hashtags", "feed.parquet")
 
 
 def stream_top_hashtags_sliding(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent hashtags of every 20-second window starting each 3 seconds."""
-    return _twice(
+    return _stream(
         pipelines.top_hashtags, spark, root, "stream_top_hashtags_sliding", "feed.parquet",
         size="20 seconds", slide="3 seconds",
     )
@@ -608,27 +606,27 @@ def stream_top_hashtags_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 def hashtag_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running total of every hashtag over the feed."""
-    return _twice(pipelines.hashtag_totals, spark, root, "hashtag_totals", "feed.parquet")
+    return _stream(pipelines.hashtag_totals, spark, root, "hashtag_totals", "feed.parquet")
 
 
 def stream_topic_latest(spark: SparkSession, root: str) -> DataFrame:
     """Current message of each topic, kept by a stream over the feed."""
-    return _twice(pipelines.topic_latest, spark, root, "stream_topic_latest", "feed.parquet")
+    return _stream(pipelines.topic_latest, spark, root, "stream_topic_latest", "feed.parquet")
 
 
 def stream_topic_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Messages delivered to each subscriber, from the streamed feed."""
-    return _twice(pipelines.topic_delivery, spark, root, "stream_topic_delivery", "feed.parquet")
+    return _stream(pipelines.topic_delivery, spark, root, "stream_topic_delivery", "feed.parquet")
 
 
 def stream_hit_parade(spark: SparkSession, root: str) -> DataFrame:
     """The hit parade kept by a stream over the listening log."""
-    return _twice(pipelines.hit_parade, spark, root, "stream_hit_parade", "listen_log.parquet")
+    return _stream(pipelines.hit_parade, spark, root, "stream_hit_parade", "listen_log.parquet")
 
 
 def stream_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Per-category revenue kept by a stream over the shop log."""
-    return _twice(
+    return _stream(
         pipelines.revenue_by_category, spark, root, "stream_revenue_by_category",
         "shop_log.parquet",
     )

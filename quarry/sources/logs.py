@@ -17,23 +17,6 @@ SHOP_COLUMNS = ["line_no", "date", "year", "store", "price", "product", "categor
 QUARANTINE_COLUMNS = ["line_no", "src", "line"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan has fewer partitions than cores.
-
-    A log stored as a few large, unsplittable files would otherwise be parsed by a few tasks.
-    Large inputs scan into many partitions already and are left as they are, so no shuffle is
-    added where the data is big.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext (Spark Connect) cannot tell
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
 def parse_listen_lines(log: DataFrame) -> DataFrame:
     """Add the typed play columns and ``is_valid`` to a listening log.
 
@@ -42,7 +25,7 @@ def parse_listen_lines(log: DataFrame) -> DataFrame:
     must be base-10 integers that fit 64 bits. Null lines are invalid.
     """
     f = split_fields("line")
-    parsed = spread(log.select("line_no", "src", "line")).select(
+    parsed = log.select(
         "line_no", "src", "line", f.alias("_f")
     )
     local, radio, skips = (int64_or_null(field(F.col("_f"), i)) for i in (3, 4, 5))
@@ -86,7 +69,7 @@ def parse_shop_lines(log: DataFrame) -> DataFrame:
     year, kept as text), and the price must be a base-10 integer that fits 64 bits.
     """
     f = split_fields("line")
-    parsed = spread(log.select("line_no", "src", "line")).select(
+    parsed = log.select(
         "line_no", "src", "line", f.alias("_f")
     )
     fields = F.col("_f")
@@ -147,12 +130,21 @@ def ingest_log(
         *[F.when(ok, F.col(c)).alias(c) for c in typed],
         F.when(ok, F.lit("valid")).otherwise(F.lit("quarantined")).alias("status"),
     ).write.partitionBy("status").mode("errorifexists").parquet(folder)
-    stored = spark.read.parquet(folder)
+    # Columns are stated, not inferred: a log can be without valid lines, bad lines, or any.
+    def ddl(names: list[str]) -> str:
+        return ", ".join(f"`{c}` {parsed.schema[c].dataType.simpleString()}" for c in names)
+
+    every = ["line_no", "src", "line", *typed]
+    stored = spark.read.schema(f"{ddl(every)}, status string").parquet(folder)
     valid = stored.where(F.col("status") == "valid").select(*columns)
     bad = stored.where(F.col("status") == "quarantined").select(*QUARANTINE_COLUMNS)
     if namespace is not None:
-        for side in ("valid", "quarantined"):
-            table = f"`{namespace}`.`{name}_{'valid' if side == 'valid' else 'quarantine'}`"
-            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}/status={side}'")
+        for side, name_, own in (
+            ("valid", "valid", columns), ("quarantined", "quarantine", QUARANTINE_COLUMNS)
+        ):
+            spark.sql(
+                f"CREATE TABLE `{namespace}`.`{name}_{name_}` ({ddl(own)}) USING parquet "
+                f"LOCATION '{folder}/status={side}'"
+            )
     counts = stored.groupBy("status").agg(F.count(F.lit(1)).alias("n_lines"))
     return valid, bad, counts

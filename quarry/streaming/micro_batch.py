@@ -28,17 +28,18 @@ def file_stream(
     spark: SparkSession,
     folder: str,
     schema,
-    file_glob: str | None = None,
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A Parquet file stream over ``folder`` with an explicit schema.
 
-    ``file_glob`` picks the files of one table in a shared folder; ``max_files_per_trigger``
-    caps how many new files one micro-batch takes.
+    ``table`` picks one table in a shared folder, be it a single file or a folder of part files;
+    ``max_files_per_trigger`` caps how many new files one micro-batch takes.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if table:
+        # A stream refuses the path of a single file, but takes a pattern that matches just it.
+        folder = f"{folder}/{table[:-1]}[{table[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

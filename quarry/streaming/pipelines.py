@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.arith import exact_sum
 from quarry.functions.text import keep_rows
 from quarry.operators import feed, listens, sales
 from quarry.sources import logs
@@ -73,7 +74,7 @@ def window_ratio(
 
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start", "window_end").agg(
-            F.sum("n_points").alias("n_points"), F.sum("n_inside").alias("n_inside")
+            exact_sum("n_points").alias("n_points"), exact_sum("n_inside").alias("n_inside")
         )
 
     counts = merged_partials(
@@ -115,7 +116,7 @@ def top_hashtags(
         run_partials(_pubs_stream(spark, source, glob, max_files, ["ts", "line"]), partial,
                      f"{work}/partials", f"{work}/checkpoint")
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "hashtag").agg(F.sum("n").alias("n"))
+        return rows.groupBy("window_start", "hashtag").agg(exact_sum("n").alias("n"))
 
     counts = merged_partials(
         spark, f"{work}/partials", "window_start timestamp, hashtag string, n bigint", merge,
@@ -138,7 +139,7 @@ def hashtag_totals(
         run_partials(_pubs_stream(spark, source, glob, max_files, ["ts", "line"]), partial,
                      f"{work}/partials", f"{work}/checkpoint")
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hashtag").agg(F.sum("n").alias("n"))
+        return rows.groupBy("hashtag").agg(exact_sum("n").alias("n"))
 
     return merged_partials(
         spark, f"{work}/partials", "hashtag string, n bigint", merge, compact_after
@@ -188,7 +189,7 @@ def revenue_by_category(
         run_partials(stream, partial, f"{work}/partials", f"{work}/checkpoint",
                      {"quarantine": logs.quarantined}, prepare=logs.parse_shop_lines)
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("category").agg(F.sum("revenue").alias("revenue"))
+        return rows.groupBy("category").agg(exact_sum("revenue").alias("revenue"))
 
     return merged_partials(
         spark, f"{work}/partials", "category string, revenue bigint", merge, compact_after
