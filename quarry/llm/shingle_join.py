@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_texts
+from quarry.llm.batches import blocks, map_texts
 from quarry.llm.components import connected_components
 from quarry.session import cut_lineage
 
@@ -71,10 +71,11 @@ def _frequencies(docs: DataFrame, width: int, text_col: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
-            codes = _Codes()
-            for text in batch.column(0).to_pylist():
-                buckets = shingle_set(text, width, codes) >> np.uint64(42)
-                np.add.at(counts, buckets.astype(np.int64), 1)
+            for block in blocks(batch.column(0).to_pylist()):
+                codes = _Codes()
+                for text in block:
+                    buckets = shingle_set(text, width, codes) >> np.uint64(42)
+                    np.add.at(counts, buckets.astype(np.int64), 1)
         for at in range(0, COUNTERS, CHUNK):
             yield pa.RecordBatch.from_pydict(
                 {"chunk": pa.array([at], pa.int32()), "counts": [counts[at : at + CHUNK].astype(np.int64).tobytes()]}

@@ -161,18 +161,6 @@ class TrieEncoder:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
 
 
-_encoders: dict[str, TrieEncoder] = {}
-
-
-def _worker_encoder(shared) -> TrieEncoder:
-    """This Python worker's encoder for a broadcast vocabulary, kept between tasks."""
-    key = str(shared._path or id(shared))
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = TrieEncoder(shared.value)
-    return _encoders[key]
-
-
 def encode_texts(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -187,8 +175,13 @@ def encode_texts(
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    encoder = None
+
     def compute(texts: list[str]) -> list[tuple]:
-        return [(ids,) for ids in _worker_encoder(shared).encode(texts)]
+        # One encoder for each task, so that idle Python workers hold no caches.
+        nonlocal encoder
+        encoder = encoder or TrieEncoder(shared.value)
+        return [(ids,) for ids in encoder.encode(texts)]
 
     return map_texts(docs, compute, "ids binary", id_col, text_col)
 
@@ -211,7 +204,7 @@ def decode_tokens(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = _worker_encoder(shared).decode
+        decode = TrieEncoder(shared.value).decode
         for batch in batches:
             texts = [decode(x.as_buffer() if x.is_valid else b"") for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
