@@ -2,7 +2,7 @@
 
 The store is a table of cells ``(table_name, row_key, family, qualifier, value, version)``, with
 older versions of a cell kept as extra rows. The current view keeps, per cell, the value of its
-greatest version. It is computed as a hash aggregate (``max_by``) with map-side partial
+greatest version. It is computed by ``max_by`` (a sort aggregate for text) with map-side partial
 aggregation, so a cell with many versions, or a hot row, is collapsed before the shuffle rather
 than sorted as one window group.
 """
