@@ -9,6 +9,7 @@ once. A word's encoding is read back from its path.
 from __future__ import annotations
 
 import json
+import math
 import os
 from array import array
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ SPLIT = (
 )
 #: Encoded words and checked token pairs kept between blocks; both start anew beyond this.
 CACHE_WORDS, CACHE_PAIRS = 250_000, 300_000
+#: Rank of a pair that no merge joins: after all others.
+UNMERGED = (math.inf, -1)
 
 
 class Vocabulary(NamedTuple):
@@ -80,15 +83,12 @@ class TrieEncoder:
         """Encode by applying merges in order of rank: the definition of BPE."""
         parts = [self.ids[data[i : i + 1]] for i in range(len(data))]
         while len(parts) > 1:
-            found = [
-                (*self.merges[pair], i)
-                for i, pair in enumerate(zip(parts, parts[1:], strict=False))
-                if pair in self.merges
-            ]
-            if not found:
+            found = [self.merges.get(pair, UNMERGED) for pair in zip(parts, parts[1:], strict=False)]
+            best = min(found)
+            if best is UNMERGED:
                 break
-            _, token, i = min(found, key=lambda f: (f[0], f[2]))
-            parts[i : i + 2] = [token]
+            at = found.index(best)
+            parts[at : at + 2] = [best[1]]
         return parts
 
     def follows(self, left: int, right: int) -> bool:
