@@ -57,11 +57,6 @@ def finite_double_or_null(c: Column | str) -> Column:
     return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
-def code_point_length(c: Column | str) -> Column:
-    """Number of Unicode code points (Spark's ``length`` counts code points, not UTF-16 units)."""
-    return F.length(_col(c))
-
-
 def keep_rows(df, flag: str, keep: bool = True):
     """Rows of ``df`` whose boolean column ``flag`` is ``keep``, with ``flag`` dropped.
 

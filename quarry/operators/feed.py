@@ -7,14 +7,15 @@ with the same ``seq``, so every job first keeps one row per ``seq``. These are t
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import finite_double_or_null, keep_rows, split_fields
 
-# Smoothing halves the weight of a window at every step, so after this many steps a window's
-# contribution is below 2^-64 of its value, far under the precision of a double.
-SMOOTHING_HORIZON = 64
+# Windows smoothed together in one sorted run; powers of two up to half of it fit a double.
+SMOOTHING_RUN = 1000
 DEFAULT_RATIO = 3.0
 
 
@@ -64,24 +65,21 @@ def hashtag_totals(tags: DataFrame) -> DataFrame:
     return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
 
 
-# Frequent-items sketch size: its overestimate is at most about 3.5 / size of all
-# occurrences (0.09% here), and it holds this many counters whatever the data size.
-HEAVY_HITTER_COUNTERS = 4096
-
-
 def approx_top_hashtags(tags: DataFrame, share: float = 0.01) -> DataFrame:
     """Hashtags holding at least ``share`` of all occurrences, with estimated counts.
 
-    One pass: a mergeable frequent-items sketch (``approx_top_k``) with a fixed number of
-    counters per task, plus the exact total. Every tag at or above ``share`` is tracked by the
-    sketch; its estimate is never below the true count and overshoots by at most about
-    3.5 / HEAVY_HITTER_COUNTERS of the total. Fewer than ``2 / share`` tags can reach the
-    threshold, so asking the sketch for that many loses none.
+    One pass: a mergeable frequent-items sketch (``approx_top_k``) per task, plus the exact total.
+    Every tag at or above ``share`` is tracked by the sketch; its estimate is never below the true
+    count. With ``n`` counters it overshoots by at most about ``3.5 / n`` of the total, so their
+    number follows ``share`` and keeps the error under a tenth of it. Fewer than ``2 / share`` tags
+    can reach the threshold, so asking the sketch for that many loses none. Spark's limit of a
+    million counters allows shares down to 0.00007.
     """
+    counters = 1 << math.ceil(math.log2(35 / share))
     k = int(2 / share) + 1
     summary = tags.agg(
         F.count(F.lit(1)).alias("_total"),
-        F.expr(f"approx_top_k(hashtag, {k}, {HEAVY_HITTER_COUNTERS})").alias("_top"),
+        F.expr(f"approx_top_k(hashtag, {k}, {counters})").alias("_top"),
     )
     return (
         summary.select("_total", F.explode("_top").alias("_t"))
@@ -159,10 +157,9 @@ def smoothed_ratio(
     """``s_first = x_first``, ``s_n = (s_{n-1} + x_n) / 2`` over every window from the first to
     the last observed one, with ``x = default`` for windows that have no ratio.
 
-    Unrolled, ``s_n = default + sum_k w(n, k) * (x_k - default)`` over observed windows k, with
-    ``w = 2^-(n-k+1)`` (``2^-(n-k)`` for the first window). Each observed window therefore adds
-    its weighted deviation to the next ``SMOOTHING_HORIZON`` windows; a distributed aggregate
-    over window numbers replaces the sequential fold.
+    Windows are dealt into runs of ``SMOOTHING_RUN``. Within a run, ``s_n - default`` is a running
+    sum of ``(x_k - default) * 2^k``, scaled back by ``2^-(n+1)``; the value at the end of the run
+    before is then carried in. What two runs before add to it is below the smallest double.
     """
     size_us = size_seconds * 1_000_000
     obs = ratios.select(
@@ -174,28 +171,26 @@ def smoothed_ratio(
         return spark.createDataFrame(
             [], "window_start timestamp, x double, smoothed double"
         )
-    first = F.lit(bounds["lo"])
-    steps = F.sequence(F.lit(0), F.lit(SMOOTHING_HORIZON - 1))
-    spread = obs.select(
-        "k", "ratio", F.explode(steps).alias("d")
-    ).select(
-        (F.col("k") + F.col("d")).alias("n"),
-        (
-            (F.col("ratio") - F.lit(default))
-            * F.pow(F.lit(0.5), F.col("d") + F.when(F.col("k") == first, 0).otherwise(1))
-        ).alias("c"),
-    )
-    contrib = spread.groupBy("n").agg(F.sum("c").alias("c"))
     # The span of window numbers is generated in parallel, not as one exploded row.
-    span = spark.range(bounds["lo"], bounds["hi"] + 1).withColumnRenamed("id", "n")
-    out = (
-        span.join(contrib, "n", "left")
-        .join(obs.select(F.col("k").alias("n"), "ratio"), "n", "left")
-    )
-    return out.select(
-        F.timestamp_micros(F.col("n") * F.lit(size_us)).alias("window_start"),
-        F.coalesce("ratio", F.lit(default)).alias("x"),
-        (F.lit(default) + F.coalesce("c", F.lit(0.0))).alias("smoothed"),
+    span = spark.range(bounds["lo"], bounds["hi"] + 1).withColumnRenamed("id", "k")
+    at = F.pmod("k", F.lit(SMOOTHING_RUN))
+    scale = F.pow(F.lit(2.0), at - SMOOTHING_RUN // 2)
+    # The first value counts whole, each later one half.
+    weight = F.when(F.col("k") == bounds["lo"], 1.0).otherwise(0.5)
+    run = Window.partitionBy("run").orderBy("k")
+    runs = (
+        span.join(obs, "k", "left")
+        .select("k", F.coalesce("ratio", F.lit(default)).alias("x"))
+        .withColumn("run", ((F.col("k") - at) / SMOOTHING_RUN).cast("bigint"))
+        .withColumn("own", F.sum((F.col("x") - default) * weight * scale).over(run) / scale)
+    )
+    ends = runs.where(at == SMOOTHING_RUN - 1)
+    before = ends.select((F.col("run") + 1).alias("run"), F.col("own").alias("carried"))
+    carried = F.coalesce("carried", F.lit(0.0)) * F.pow(F.lit(0.5), at + 1)
+    return runs.join(before, "run", "left").select(
+        F.timestamp_micros(F.col("k") * F.lit(size_us)).alias("window_start"),
+        "x",
+        (F.lit(default) + F.col("own") + carried).alias("smoothed"),
     )
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 SALE_COLUMNS = ["sale_id", "client_id", "product_id", "store_id", "sale_date"]
 
 
@@ -102,7 +104,8 @@ def enrich_sales(
         .when(F.col("_product_known").isNull(), F.lit("unknown product"))
         .when(~F.col("category_known"), F.lit("unknown category"))
     )
-    tagged = joined.withColumn("reason", reason)
+    # Both outputs read the joined rows from here, so the join runs once.
+    tagged = cut_lineage(joined.withColumn("reason", reason))
     accepted = tagged.where(F.col("reason").isNull()).select(*SALE_COLUMNS, "label")
     rejected = tagged.where(F.col("reason").isNotNull()).select("sale_id", "reason")
     return accepted, rejected

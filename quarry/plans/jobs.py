@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import changes, feed, fleet, listens, matrix, records, sales, store
 from quarry.functions.text import keep_rows
 from quarry.operators.ordering import with_position
-from quarry.session import run_folder, run_namespace
+from quarry.session import cut_lineage, run_folder, run_namespace
 from quarry.sources import catalog, cells, logs
 from quarry.sources.tables import read_table
 from quarry.streaming import pipelines
@@ -227,7 +227,8 @@ def update_owner_address(spark: SparkSession, root: str) -> DataFrame:
 # --- listening log -----------------------------------------------------------------------
 
 def _plays(spark: SparkSession, root: str) -> DataFrame:
-    return logs.valid_listens(read_table(spark, root, "listen_log"))
+    # The totals need no line ids, so the scan reads the lines alone.
+    return logs.valid_listens(read_table(spark, root, "listen_log"), logs.LISTEN_COLUMNS[1:])
 
 
 def ingest_listen_log(spark: SparkSession, root: str) -> DataFrame:
@@ -310,8 +311,8 @@ def listen_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 def listening_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Valid lines, plays, skips and distinct users per log day."""
     parsed = logs.parse_listen_lines(read_table(spark, root, "listen_log"))
-    valid = keep_rows(parsed, "is_valid").select("src", *logs.LISTEN_COLUMNS)
-    return listens.listening_by_day(valid)
+    parsed = parsed.select("src", *logs.LISTEN_COLUMNS, "is_valid")
+    return listens.listening_by_day(keep_rows(parsed, "is_valid"))
 
 
 def user_listening_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -479,7 +480,7 @@ def weighted_average_price(spark: SparkSession, root: str) -> DataFrame:
 # --- shop log ----------------------------------------------------------------------------
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
-    return logs.valid_sales(read_table(spark, root, "shop_log"))
+    return logs.valid_sales(read_table(spark, root, "shop_log"), logs.SHOP_COLUMNS[1:])
 
 
 def ingest_shop_log(spark: SparkSession, root: str) -> DataFrame:
@@ -502,14 +503,14 @@ def revenue_for_year(
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category, also written as category:revenue text lines."""
-    out = sales.revenue_by_category(_sales(spark, root))
+    out = cut_lineage(sales.revenue_by_category(_sales(spark, root)))
     catalog.write_text_lines(out, "line", run_folder(spark, "revenue_by_category"))
     return out
 
 
 def best_seller_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Best-selling product per category, also written as category:product text lines."""
-    out = sales.best_seller_by_category(_sales(spark, root))
+    out = cut_lineage(sales.best_seller_by_category(_sales(spark, root)))
     catalog.write_key_value_text(out, "category", "product", run_folder(spark, "best_seller"))
     return out
 
@@ -533,7 +534,7 @@ def sales_of_year(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR_SHOP
 ) -> DataFrame:
     """One year's sale lines."""
-    return sales.sales_of_year(_sales(spark, root), year)
+    return sales.sales_of_year(logs.valid_sales(read_table(spark, root, "shop_log")), year)
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:

@@ -47,9 +47,9 @@ def parse_listen_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def valid_listens(log: DataFrame) -> DataFrame:
-    """Valid listening-log lines as typed plays, repeats kept."""
-    return keep_rows(parse_listen_lines(log), "is_valid").select(*LISTEN_COLUMNS)
+def valid_listens(log: DataFrame, columns: list[str] = LISTEN_COLUMNS) -> DataFrame:
+    """``columns`` of the valid listening-log lines as typed plays, repeats kept."""
+    return keep_rows(parse_listen_lines(log).select(*columns, "is_valid"), "is_valid")
 
 
 def shop_validity(fields: Column, price: Column) -> Column:
@@ -88,9 +88,9 @@ def parse_shop_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def valid_sales(log: DataFrame) -> DataFrame:
-    """Valid shop-log lines as typed sales, repeated lines kept."""
-    return keep_rows(parse_shop_lines(log), "is_valid").select(*SHOP_COLUMNS)
+def valid_sales(log: DataFrame, columns: list[str] = SHOP_COLUMNS) -> DataFrame:
+    """``columns`` of the valid shop-log lines as typed sales, repeated lines kept."""
+    return keep_rows(parse_shop_lines(log).select(*columns, "is_valid"), "is_valid")
 
 
 def quality_by_file(parsed: DataFrame, log: str) -> DataFrame:

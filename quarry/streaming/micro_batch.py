@@ -6,8 +6,8 @@ micro-batch aggregate its own rows and write that partial result into a folder p
 ``batch_id``, replacing only that partition. A replayed batch (after a crash, Spark re-runs the same batch id over the
 same offsets) overwrites its own partition, so a restart from the checkpoint never loses or
 doubles anything, and a row counts however late it arrives. The current answer is the partials
-re-aggregated, which is small: one row per key per batch that touched it. Long-lived streams
-fold old batches into snapshots so a read never scans every batch ever written.
+re-aggregated, which is small: one row per key per batch that touched it. A long-lived stream can
+fold old batches into snapshots, so that a read need not scan every batch ever written.
 
 Only cross-batch de-duplication (a redelivered message arriving in a later batch) keeps state,
 in Spark's state store, keyed by the message id.
@@ -101,7 +101,6 @@ def run_partials(
 
 
 SNAPSHOT_COLUMN = "upto"
-COMPACT_AFTER = 32
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -123,26 +122,19 @@ def _partition_ids(df: DataFrame, column: str) -> set[int]:
     return ids
 
 
-def read_partials(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """All partial rows written so far (empty, with ``schema``, before the first batch)."""
-    parts = _read_or_none(spark, sink, schema)
-    return parts if parts is not None else spark.createDataFrame([], schema)
-
-
 def merged_partials(
     spark: SparkSession,
     sink: str,
     schema: str,
     merge: Callable[[DataFrame], DataFrame],
-    compact_after: int = COMPACT_AFTER,
+    compact: bool = False,
 ) -> DataFrame:
     """The partials merged into one row per key (``merge`` keeps the partial schema).
 
-    Reading every batch's partial on every call would grow with the life of the stream, so
-    once ``compact_after`` batches have landed past the latest snapshot, their merge with that
-    snapshot is written as a new snapshot ``<sink>_snapshots/upto=<last batch>``. A call reads
-    the newest snapshot plus only the batches after it. Writing a snapshot replaces only its
-    own ``upto`` partition, so a repeated compaction is harmless, and nothing is deleted.
+    A call reads the newest snapshot plus the batches after it. With ``compact``, their merge is
+    first written as a new snapshot ``<sink>_snapshots/upto=<last batch>``, so that reads need not
+    grow with the life of the stream. Writing a snapshot replaces only its own ``upto`` partition,
+    so a repeated compaction is harmless, and nothing is deleted.
     """
     snaps = _read_or_none(spark, f"{sink}_snapshots", f"{schema}, {SNAPSHOT_COLUMN} bigint")
     upto, rows = -1, None
@@ -162,13 +154,13 @@ def merged_partials(
                 (F.col(BATCH_COLUMN) > upto) & (F.col(BATCH_COLUMN) <= last_batch)
             ).drop(BATCH_COLUMN)
             combined = fresh if rows is None else rows.unionByName(fresh)
-            if len(batches) >= compact_after:
+            if compact:
                 merge(combined).withColumn(SNAPSHOT_COLUMN, F.lit(last_batch)).write.mode(
                     "overwrite"
                 ).option("partitionOverwriteMode", "dynamic").partitionBy(
                     SNAPSHOT_COLUMN
                 ).parquet(f"{sink}_snapshots")
-                return merged_partials(spark, sink, schema, merge, compact_after)
+                return merged_partials(spark, sink, schema, merge)
             rows = combined
     if rows is None:
         rows = spark.createDataFrame([], schema)

@@ -4,7 +4,8 @@ Each pipeline reads a folder of Parquet files as a stream, runs to the end of th
 input (``availableNow``) and can be started again at any time from the same ``work`` folder: the
 checkpoint remembers which files were read, and per-batch partial results make replays
 harmless (see ``quarry.streaming.micro_batch``). Each returns the current result as a batch
-DataFrame over what it has written.
+DataFrame over what it has written. ``compact=True`` first folds the partial results written so far
+into one snapshot, which keeps later reads of a long-lived stream short.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from quarry.functions.text import keep_rows
 from quarry.operators import feed, listens, sales
 from quarry.sources import logs
 from quarry.sources.tables import SCHEMAS
-from quarry.streaming.micro_batch import COMPACT_AFTER, file_stream, merged_partials, run_partials
+from quarry.streaming.micro_batch import file_stream, merged_partials, run_partials
 
 
 def _feed_stream(spark, source, glob, max_files):
@@ -58,7 +59,7 @@ def _pubs_stream(spark, source, glob, max_files, columns):
 def window_ratio(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, size_seconds: int = 4, restarts: int = 0,
-    compact_after: int = COMPACT_AFTER,
+    compact: bool = False,
 ) -> DataFrame:
     """Per-window point counts and ratio, counting every point however late it arrives."""
     size = f"{size_seconds} seconds"
@@ -80,7 +81,7 @@ def window_ratio(
     counts = merged_partials(
         spark, f"{work}/partials",
         "window_start timestamp, window_end timestamp, n_points bigint, n_inside bigint",
-        merge, compact_after,
+        merge, compact,
     )
     return counts.withColumn("ratio", F.lit(4.0) * F.col("n_inside") / F.col("n_points"))
 
@@ -88,11 +89,11 @@ def window_ratio(
 def smoothed_ratio(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, size_seconds: int = 4, restarts: int = 0,
-    compact_after: int = COMPACT_AFTER,
+    compact: bool = False,
 ) -> DataFrame:
     """The smoothed ratio over the windows the stream has produced so far."""
     ratios = window_ratio(
-        spark, source, work, glob, max_files, size_seconds, restarts, compact_after
+        spark, source, work, glob, max_files, size_seconds, restarts, compact
     )
     return feed.smoothed_ratio(ratios, size_seconds)
 
@@ -101,7 +102,7 @@ def top_hashtags(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, size: str = "1 second", slide: str | None = None, k: int = 10,
     restarts: int = 0,
-    compact_after: int = COMPACT_AFTER,
+    compact: bool = False,
 ) -> DataFrame:
     """Top-k hashtags per window (tumbling, or sliding with ``slide``) from the post stream."""
     win = F.window("ts", size, slide) if slide else F.window("ts", size)
@@ -120,7 +121,7 @@ def top_hashtags(
 
     counts = merged_partials(
         spark, f"{work}/partials", "window_start timestamp, hashtag string, n bigint", merge,
-        compact_after,
+        compact,
     )
     return feed.rank_window_counts(counts, k)
 
@@ -128,7 +129,7 @@ def top_hashtags(
 def hashtag_totals(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, restarts: int = 0,
-    compact_after: int = COMPACT_AFTER,
+    compact: bool = False,
 ) -> DataFrame:
     """Running count of every hashtag over the whole stream."""
 
@@ -142,14 +143,14 @@ def hashtag_totals(
         return rows.groupBy("hashtag").agg(exact_sum("n").alias("n"))
 
     return merged_partials(
-        spark, f"{work}/partials", "hashtag string, n bigint", merge, compact_after
+        spark, f"{work}/partials", "hashtag string, n bigint", merge, compact
     )
 
 
 def hit_parade(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, restarts: int = 0,
-    compact_after: int = COMPACT_AFTER,
+    compact: bool = False,
 ) -> DataFrame:
     """The hit parade over every listening-log line the stream has delivered.
 
@@ -168,7 +169,7 @@ def hit_parade(
     merged = merged_partials(
         spark, f"{work}/partials",
         "user_id string, track_id string, local_plays bigint, radio_plays bigint, skips bigint",
-        listens.merge_listens, compact_after,
+        listens.merge_listens, compact,
     )
     return listens.hit_parade(listens.track_stats(merged))
 
@@ -176,7 +177,7 @@ def hit_parade(
 def revenue_by_category(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, restarts: int = 0,
-    compact_after: int = COMPACT_AFTER,
+    compact: bool = False,
 ) -> DataFrame:
     """Per-category revenue over every shop-log line delivered; bad lines are quarantined."""
     stream = file_stream(spark, source, SCHEMAS["shop_log"], glob, max_files)
@@ -192,14 +193,14 @@ def revenue_by_category(
         return rows.groupBy("category").agg(exact_sum("revenue").alias("revenue"))
 
     return merged_partials(
-        spark, f"{work}/partials", "category string, revenue bigint", merge, compact_after
+        spark, f"{work}/partials", "category string, revenue bigint", merge, compact
     )
 
 
 def topic_latest(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, restarts: int = 0,
-    compact_after: int = COMPACT_AFTER,
+    compact: bool = False,
 ) -> DataFrame:
     """Current message per topic; each batch keeps its own latest, the greatest (ts, seq) wins."""
 
@@ -217,7 +218,7 @@ def topic_latest(
 
     return merged_partials(
         spark, f"{work}/partials", "topic string, seq bigint, ts timestamp, message string",
-        merge, compact_after,
+        merge, compact,
     )
 
 

@@ -32,8 +32,8 @@ def test_no_all_pairs_joins(spark, data_dir, capsys, name):
 @pytest.mark.parametrize(
     "name, table, allowed",
     [
-        ("merge_listens", "listen_log", {"line_no", "src", "line"}),
-        ("revenue_for_year", "shop_log", {"line_no", "src", "line"}),
+        ("merge_listens", "listen_log", {"line"}),
+        ("revenue_for_year", "shop_log", {"line"}),
         ("registrations_by_brand", "vehicles", {"model_id", "first_year"}),
         ("sales_count_by_category", "sale_records", {"product_id"}),
         ("letter_count", "feed", {"seq", "topic", "kind", "line"}),

@@ -384,7 +384,7 @@ def test_stream_compaction_keeps_results(spark, scratch):
                 for i in range(5)]
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
         compacted = pipelines.hashtag_totals(
-            spark, landing, f"{scratch}/compact-work", max_files=1, compact_after=2
+            spark, landing, f"{scratch}/compact-work", max_files=1, compact=wave % 2 == 1
         )
         plain = pipelines.hashtag_totals(spark, landing, f"{scratch}/plain-work", max_files=1)
         results.append((as_multiset(compacted.collect()), as_multiset(plain.collect())))
@@ -393,3 +393,20 @@ def test_stream_compaction_keeps_results(spark, scratch):
     assert results[-1][1][("#all", 20)] == 1
     snapshots = spark.read.parquet(f"{scratch}/compact-work/partials_snapshots")
     assert snapshots.select("upto").distinct().count() >= 1
+
+
+def test_smoothing_carries_over_long_gaps(spark):
+    start = dt.datetime(2026, 1, 1)
+    seen = {0: 4.0, 1: 1.0, 990: 2.5, 991: 3.5, 1500: 0.5, 2100: 3.9}
+    rows = [(start + dt.timedelta(seconds=4 * n), x) for n, x in seen.items()]
+    ratios = spark.createDataFrame(rows, "window_start timestamp, ratio double")
+    got = [r.smoothed for r in feed.smoothed_ratio(ratios).orderBy("window_start").collect()]
+    want = [seen[0]]
+    for n in range(1, 2101):
+        want.append((want[-1] + seen.get(n, feed.DEFAULT_RATIO)) / 2)
+    assert got == pytest.approx(want, rel=1e-12)
+
+
+def test_rare_shares_get_more_counters(spark):
+    tags = spark.range(30_000).selectExpr("concat('#', if(id % 500 = 0, 'x', string(id))) AS hashtag")
+    assert [tuple(r) for r in feed.approx_top_hashtags(tags, share=0.001).collect()] == [("#x", 60)]
