@@ -5,25 +5,28 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Characters of text handled together, so that memory does not grow with the batch.
-BLOCK_CHARS = 4_000_000
+#: Bytes of text handled together, so that memory does not grow with the batch.
+BLOCK_BYTES = 1_000_000
 
 
-def blocks(texts: list[str], limit: int = BLOCK_CHARS) -> Iterator[list[str]]:
-    """Split ``texts`` into runs of about ``limit`` characters; a longer text stands alone."""
-    block, size = [], 0
-    for text in texts:
-        if block and size + len(text) > limit:
-            yield block
-            block, size = [], 0
-        block.append(text)
-        size += len(text)
-    if block:
-        yield block
+def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[str]]:
+    """Split ``texts`` into runs of at most ``limit`` bytes; a longer text stands alone.
+
+    Only one block at a time exists as Python strings.
+    """
+    start, size = 0, 0
+    for end, length in enumerate(pc.binary_length(texts).to_pylist()):
+        if end > start and size + length > limit:
+            yield texts.slice(start, end - start).to_pylist()
+            start, size = end, 0
+        size += length
+    if start < len(texts):
+        yield texts.slice(start).to_pylist()
 
 
 def map_texts(
@@ -48,7 +51,7 @@ def map_texts(
         types = [to_arrow_type(f.dataType) for f in fields.fields]
         for batch in batches:
             ids, start = batch.column(0), 0
-            for block in blocks(batch.column(1).to_pylist()):
+            for block in text_blocks(batch.column(1)):
                 rows = compute(block)
                 columns = list(zip(*rows, strict=True))
                 arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]

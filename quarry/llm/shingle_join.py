@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import blocks, map_texts
+from quarry.llm.batches import map_texts, text_blocks
 from quarry.llm.components import connected_components
 from quarry.session import cut_lineage
 
@@ -71,21 +71,21 @@ def _frequencies(docs: DataFrame, width: int, text_col: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
-            for block in blocks(batch.column(0).to_pylist()):
+            for block in text_blocks(batch.column(0)):
                 codes = _Codes()
                 for text in block:
                     buckets = shingle_set(text, width, codes) >> np.uint64(42)
                     np.add.at(counts, buckets.astype(np.int64), 1)
         for at in range(0, COUNTERS, CHUNK):
             yield pa.RecordBatch.from_pydict(
-                {"chunk": pa.array([at], pa.int32()), "counts": [counts[at : at + CHUNK].astype(np.int64).tobytes()]}
+                {"chunk": pa.array([at], pa.int32()), "counts": [counts[at : at + CHUNK].tobytes()]}
             )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                sums[at] = sums.get(at, 0) + np.frombuffer(part, np.int64)
+                sums[at] = sums.get(at, np.int64(0)) + np.frombuffer(part, np.int32)
         yield pa.RecordBatch.from_pydict(
             {
                 "chunk": pa.array(list(sums), pa.int32()),
@@ -152,26 +152,30 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, per
 
     def may_match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_a, n_b, bits_a, bits_b = (c.to_pylist() for c in batch.columns[2:])
+            n_a, n_b = (c.to_pylist() for c in batch.columns[2:4])
             keep = [
-                _differ(x, y) * (100 + percent) <= (m + n) * (100 - percent)
-                for m, n, x, y in zip(n_a, n_b, bits_a, bits_b, strict=True)
+                _differ(x.as_py(), y.as_py()) * (100 + percent) <= (m + n) * (100 - percent)
+                for m, n, x, y in zip(n_a, n_b, *batch.columns[4:], strict=True)
             ]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = _Codes()
-            packed = [shingle_set(t, width, codes).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(packed, pa.binary())], names=["id", "codes"]
-            )
+            start = 0
+            for block in text_blocks(batch.column(1)):
+                codes = _Codes()
+                packed = [shingle_set(t, width, codes).tobytes() for t in block]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, len(block)), pa.array(packed, pa.binary())],
+                    names=["id", "codes"],
+                )
+                start += len(block)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            for pair in zip(*batch.columns[2:], strict=True):
+                a, b = (np.frombuffer(codes.as_buffer(), np.uint64) for codes in pair)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
