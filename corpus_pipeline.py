@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import line_windows, shingle_join, spaced_seeds, token_trie, weak_quality
-from quarry.session import run_folder
+from quarry.session import cut_lineage, run_folder
+
+#: Up to so many ids (16 MB) are broadcast, which leaves the texts where they are; more are joined.
+BROADCAST_IDS = 1_000_000
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` less those whose ``doc_id`` is in ``ids``."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    ids = cut_lineage(ids.select("doc_id").distinct())
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
