@@ -123,6 +123,26 @@ def lookup_owner_records(vehicles: DataFrame, owners: DataFrame) -> DataFrame:
     return owners.join(keys, "owner_id", "left_semi")
 
 
+def vehicle_register(vehicles: DataFrame, models: DataFrame, owners: DataFrame) -> DataFrame:
+    """One sheet per vehicle: its catalogue brand and model, and its current owner's record.
+
+    The current owner has the greatest number in the vehicle's owner map. Vehicles without a
+    known model or owner keep their row, with nulls there.
+    """
+    current = F.try_element_at("owners", F.array_max(F.map_keys("owners")))
+    sheets = vehicles.select(
+        "vehicle_id", "reg_number", "status", "model_id", current.alias("owner_id")
+    )
+    return (
+        sheets.join(models.select("model_id", "brand", "model"), "model_id", "left")
+        .join(owners, "owner_id", "left")
+        .select(
+            "vehicle_id", "reg_number", "status", "brand", "model",
+            "owner_id", "last_name", "first_name", "address",
+        )
+    )
+
+
 def address_updates(changes: DataFrame) -> DataFrame:
     """Latest address put per owner row key from a change batch."""
     puts = changes.where(

@@ -8,7 +8,7 @@ inside each map task before it reaches the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.arith import exact_sum, wide
@@ -49,11 +49,34 @@ def hit_parade(stats: DataFrame, any_listener: bool = False) -> DataFrame:
     return ranked(chart, order).select("rank", "track_id", "listeners", "score")
 
 
+def log_day() -> Column:
+    """The date text in the ``d=YYYY-MM-DD`` folder of ``src``, null outside such a folder."""
+    day = F.regexp_extract("src", r"(?:^|/)d=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    return F.when(day != "", day)
+
+
+def listener_retention(plays_with_src: DataFrame) -> DataFrame:
+    """Users per day of first listening and number of days until they listened again.
+
+    A user listens on a day when a line of that day has plays; skips alone do not count, nor do
+    lines from files outside a day folder. Each task reduces a user to the set of their days, so
+    a busy user is at most one entry per calendar day.
+    """
+    heard = plays_with_src.where(wide("local_plays") + wide("radio_plays") > 0)
+    dated = heard.select("user_id", log_day().try_cast("date").alias("day")).dropna(subset="day")
+    days = dated.groupBy("user_id").agg(F.collect_set("day").alias("days"))
+    first = F.array_min("days").alias("first_day")
+    return (
+        days.select(first, F.explode("days").alias("day"))
+        .groupBy("first_day", F.datediff("day", "first_day").alias("days_later"))
+        .agg(F.count(F.lit(1)).alias("listeners"))
+    )
+
+
 def listening_by_day(plays_with_src: DataFrame) -> DataFrame:
     """Per log day (the ``d=YYYY-MM-DD`` folder of the source file): valid lines, plays, skips
     and distinct users. Lines from files outside a day folder fall under a null day."""
-    day = F.regexp_extract("src", r"(?:^|/)d=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
-    dated = plays_with_src.withColumn("day", F.when(day != "", day))
+    dated = plays_with_src.withColumn("day", log_day())
     # Users are first reduced to one row per (day, user), so the distinct count is a plain
     # count after a partially aggregated shuffle.
     per_user = dated.groupBy("day", "user_id").agg(

@@ -215,6 +215,15 @@ def lookup_owner_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def vehicle_register(spark: SparkSession, root: str) -> DataFrame:
+    """Every vehicle with its model and its current owner's name and address."""
+    return fleet.vehicle_register(
+        read_table(spark, root, "vehicles"),
+        read_table(spark, root, "vehicle_models"),
+        fleet.owner_records(_current(spark, root)),
+    )
+
+
 def update_owner_address(spark: SparkSession, root: str) -> DataFrame:
     """Owners with addresses updated from the change batch, written as a new table."""
     updated = fleet.update_owner_address(
@@ -315,6 +324,13 @@ def listening_by_day(spark: SparkSession, root: str) -> DataFrame:
     return listens.listening_by_day(keep_rows(parsed, "is_valid"))
 
 
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many listeners of each first day come back on each later day."""
+    parsed = logs.parse_listen_lines(read_table(spark, root, "listen_log"))
+    parsed = parsed.select("src", "user_id", "local_plays", "radio_plays", "is_valid")
+    return listens.listener_retention(keep_rows(parsed, "is_valid"))
+
+
 def user_listening_totals(spark: SparkSession, root: str) -> DataFrame:
     """Plays, skips and distinct tracks per user."""
     return listens.user_listening_totals(_plays(spark, root))

@@ -321,6 +321,21 @@ WITH {_OWNERS.strip()},
 keys AS (SELECT DISTINCT unnest(map_values(owners)) AS owner_id FROM vehicles)
 SELECT o.* FROM owners o WHERE o.owner_id IN (SELECT owner_id FROM keys)"""
 
+VEHICLE_REGISTER = f"""
+WITH {_OWNERS.strip()},
+numbered AS (
+  SELECT vehicle_id, unnest(map_keys(owners)) AS owner_no, unnest(map_values(owners)) AS owner_id
+  FROM vehicles
+),
+holder AS (
+  SELECT vehicle_id, owner_id FROM numbered
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY owner_no DESC) = 1
+)
+SELECT v.vehicle_id, v.reg_number, v.status, m.brand, m.model,
+  h.owner_id, o.last_name, o.first_name, o.address
+FROM vehicles v LEFT JOIN vehicle_models m ON v.model_id = m.model_id
+LEFT JOIN holder h ON v.vehicle_id = h.vehicle_id LEFT JOIN owners o ON h.owner_id = o.owner_id"""
+
 UPDATE_OWNER_ADDRESS = f"""
 WITH {_OWNERS.strip()},
 upd AS (
@@ -365,6 +380,19 @@ SELECT nullif(regexp_extract(src, '(?:^|/)d=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/'
   CAST(sum(skips) AS BIGINT) AS skips, CAST(count(DISTINCT user_id) AS BIGINT) AS users
 FROM plays GROUP BY 1"""
 
+LISTENER_RETENTION = f"""
+WITH {_PLAYS_WITH_SRC},
+active AS (
+  SELECT DISTINCT user_id, TRY_CAST(nullif(
+    regexp_extract(src, '(?:^|/)d=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS DATE) AS day
+  FROM plays WHERE CAST(local_plays AS HUGEINT) + radio_plays > 0
+),
+since AS (
+  SELECT day, min(day) OVER (PARTITION BY user_id) AS first_day FROM active WHERE day IS NOT NULL
+)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS listeners
+FROM since GROUP BY ALL"""
+
 USER_LISTENING_TOTALS = f"""
 WITH {_PLAYS.strip()}
 SELECT user_id, CAST(sum(local_plays + radio_plays) AS BIGINT) AS plays,
