@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_texts, text_blocks
@@ -146,6 +146,11 @@ def _differ(a: bytes, b: bytes) -> int:
     return (left ^ int.from_bytes(b, "big")).bit_count()
 
 
+def _distance(a: list[Column], b: list[Column]) -> Column:
+    """In how many bits two bitmaps of 64-bit words differ."""
+    return sum((F.bit_count(x.bitwiseXOR(y)) for x, y in zip(a, b, strict=True)), F.lit(0))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int):
     """The pairs ``a``, ``b`` of nodes that are similar enough."""
     ids = docs.schema["id"].dataType.simpleString()
@@ -230,10 +235,21 @@ def link_similar(
     first = with_words.groupBy("same").agg(F.min("id").alias("node"))
     copies = with_words.select("id", "n", "same").join(first, "same").select("id", "n", "node")
     alike = Window.partitionBy("n", "prefix")
+    is_head = F.col("node") == F.col("group")
     members = cut_lineage(
         with_words.join(first, (rows["same"] == first["same"]) & (rows["id"] == first["node"]))
-        .select("node", "n", "prefix", "bits", "short", F.min("node").over(alike).alias("group"))
-        .withColumn("prefix", F.when(F.col("node") == F.col("group"), F.col("prefix")))
+        .withColumns(
+            {"group": F.min("node").over(alike), "head": F.min_by("short", "node").over(alike)}
+        )
+        .select(
+            "node",
+            "n",
+            "bits",
+            "group",
+            F.when(is_head, F.col("prefix")).alias("prefix"),
+            F.when(is_head, F.col("short")).alias("short"),
+            _distance(*([F.get(c, k) for k in range(8)] for c in ("short", "head"))).alias("off"),
+        )
     )
 
     # Groups under each shingle of their prefixes, in an order that differs between shingles.
@@ -267,10 +283,13 @@ def link_similar(
 
     # What is left are pairs in different components. In each shingle's list, groups outside its
     # most common component meet all others; a group whose members differ is always outside.
-    # Short parity bitmaps, whose distance no two sets can be below, settle most of them there.
+    # Short parity bitmaps, whose distance no two sets can be below, settle most of them there. Only
+    # the first member's is kept: others are at most ``reach`` from it, and so much nearer at best.
     known = members.join(known, "node", "left").withColumn("part", F.coalesce("component", "node"))
     placed = known.select("node", "group", "part")
-    states = placed.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    states = known.groupBy("group").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.max("off").alias("reach")
+    )
     marks = [F.get("short", k).alias(f"mark{k}") for k in range(8)]
     states = states.join(
         members.where("node = group").select("group", *marks), "group"
@@ -287,10 +306,8 @@ def link_similar(
         .where("part is null or part != main")
         .select("shingle", *(F.col(c).alias(f"{c}_a") for c in lists.columns if c != "shingle"))
     )
-    differ = sum(
-        (F.bit_count(F.col(f"mark{k}_a").bitwiseXOR(F.col(f"mark{k}"))) for k in range(1, 8)),
-        F.bit_count(F.col("mark0_a").bitwiseXOR(F.col("mark0"))),
-    )
+    heads_differ = _distance(*([F.col(f"mark{k}{side}") for k in range(8)] for side in ("_a", "")))
+    differ = heads_differ - F.col("reach_a") - F.col("reach")
     apart = (
         outside.join(lists, "shingle")
         .where(

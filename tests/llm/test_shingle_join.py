@@ -65,6 +65,19 @@ def test_groups_of_near_copies(spark, seed, width, percent):
     check(rows.documents(spark, texts), width, percent)
 
 
+def test_only_a_later_group_member_is_similar(spark):
+    codes = shingle_join._Codes()
+    w = sorted(
+        (f"w{k}" for k in range(116)), key=lambda word: shingle_join.shingle_set(word, 1, codes)[0]
+    )
+    # The first two texts share their size and their 21 smallest codes; only the second is near the
+    # third, which differs from the first in more words than similar texts can.
+    texts = [w[:100], w[:94] + w[100:106], w[10:94] + w[100:116]]
+    docs = rows.documents(spark, map(" ".join, texts))
+    check(docs, 1, 80)
+    assert {r["component_id"] for r in shingle_join.link_similar(docs, 1, 80).collect()} == {0}
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_given_documents(spark, data_dir, name):
     check(rows.given(spark, f"{data_dir}/{name}"), 4, 85)
