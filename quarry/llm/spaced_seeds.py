@@ -2,8 +2,8 @@
 
 A mask picks some of the words in a fixed span and ignores the rest. The picked words of every
 span of the benchmark are hashed, and so are those of every text; equal hashes give an alignment
-of a text with a benchmark item. Around each, the words of both are compared, and a long enough
-overlap with few replaced words is reported.
+of a text with a benchmark item. All words of both are compared in that alignment, and the longest
+overlap with few replaced words is reported if it is long enough.
 """
 
 from __future__ import annotations
@@ -89,22 +89,19 @@ def plant(items: list[tuple]) -> Seeds:
     return Seeds(numbers, [key for key, _ in split], tokens, starts, masks, tables)
 
 
-def _overlap(same: np.ndarray, at: int, least: int) -> tuple[int, int] | None:
-    """The longest stretch around ``at`` that starts and ends on equal words, mostly equal."""
+def _overlap(same: np.ndarray, least: int) -> tuple[int, int] | None:
+    """The longest stretch that starts and ends on equal words, mostly equal."""
     # Equal words earn 1 and replaced ones cost 4, so a stretch above SHARE has a positive sum.
-    gain = np.where(same, 1 - SHARE, -SHARE)
-    right = np.cumsum(gain[at:])
-    left = np.cumsum(gain[:at][::-1])
-    ends = at + np.flatnonzero(same[at:])
-    starts = at - 1 - np.flatnonzero(same[:at][::-1])
-    best = None
-    for start in (*starts[::-1].tolist(), at):
-        before = left[at - 1 - start] if start < at else 0.0
-        fit = ends[right[ends - at] + before >= -1e-9]
-        if len(fit) and fit[-1] + 1 - start >= least:
-            if best is None or fit[-1] + 1 - start > best[1] - best[0]:
-                best = (start, int(fit[-1]) + 1)
-    return best
+    sums = np.concatenate(([0.0], np.cumsum(np.where(same, 1 - SHARE, -SHARE))))
+    equal = np.flatnonzero(same)
+    # Each end goes with the first start before which the sum was no higher than it is at the end.
+    lows = np.minimum.accumulate(sums[equal])
+    starts = equal[np.searchsorted(-lows, -sums[equal + 1] - 1e-9)]
+    sizes = equal + 1 - starts
+    if not len(sizes) or sizes.max() < least:
+        return None
+    best = sizes.argmax()
+    return int(starts[best]), int(equal[best]) + 1
 
 
 def _search(seeds: Seeds, text: str) -> list[dict]:
@@ -112,7 +109,7 @@ def _search(seeds: Seeds, text: str) -> list[dict]:
     tokens = np.fromiter(map(seeds.words.get, words, repeat(0)), np.uint64, len(words))
     if np.count_nonzero(tokens) < SHORTEST:
         return []
-    aligned: dict[tuple[int, int], int] = {}
+    aligned: set[tuple[int, int]] = set()
     for mask, (codes, places, maybe) in zip(seeds.masks, seeds.tables, strict=True):
         own = _codes(tokens, mask)
         hits = np.flatnonzero(maybe[own >> np.uint64(44)])
@@ -121,13 +118,13 @@ def _search(seeds: Seeds, text: str) -> list[dict]:
         for at, a, b in zip(hits.tolist(), low.tolist(), high.tolist(), strict=True):
             for place in places[a:b].tolist():
                 item = int(np.searchsorted(seeds.starts, place, side="right")) - 1
-                aligned.setdefault((item, at - place), at)
+                aligned.add((item, at - place))
     found = {}
-    for (item, shift), at in aligned.items():
+    for item, shift in sorted(aligned):
         first, end = seeds.starts[item] + shift, seeds.starts[item + 1] + shift
         a, b = max(0, int(first)), min(len(tokens), int(end))
         same = tokens[a:b] == seeds.tokens[a - shift : b - shift]
-        hit = _overlap(same, at - a, min(OVERLAP, int(end - first)))
+        hit = _overlap(same, min(OVERLAP, int(end - first)))
         if hit and (item not in found or hit[1] - hit[0] > found[item][1] - found[item][0]):
             found[item] = (a + hit[0], a + hit[1])
     return [

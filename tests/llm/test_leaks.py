@@ -31,6 +31,12 @@ def test_replaced_words_and_odd_rows(spark):
     }
 
 
+def test_long_overlap_after_a_short_one(spark):
+    item = [f"w{k}" for k in range(60)]
+    text = [*item[:12], *(f"x{k}" for k in range(15)), *item[27:]]
+    assert leaks(spark, [" ".join(text)], [" ".join(item)]) == {(0, 0): (27, 60)}
+
+
 def test_turns_over_the_benchmark_find_the_same(spark, data_dir, monkeypatch):
     whole = queries.benchmark_leaks(spark, f"{data_dir}/sf0.01").collect()
     monkeypatch.setattr(spaced_seeds, "BLOCK_WORDS", 400)
