@@ -2,7 +2,8 @@
 
 Three consecutive lines are one window; windows overlap. Every window that occurred before, in an
 earlier document or higher up in the same one, marks its lines, and marked lines are cut out.
-Shorter repeats, such as a shared greeting or a single heading, stay.
+A long text on fewer lines is one window as a whole. Shorter repeats, such as a shared greeting or a
+single heading, stay.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
+#: A text with fewer lines than a window counts as one if it has at least this many words.
+LEAST_WORDS = 50
 
 
 def drop_repeated_lines(
@@ -20,8 +23,9 @@ def drop_repeated_lines(
 
     All columns and rows stay; a text whose every line repeats becomes empty. Documents rank by
     ``id_col``, then by a hash of their text. Rows equal in both count as one document and keep the
-    same lines. Null texts, texts with fewer lines than a window, and rows without an id stay as
-    they are. Windows of blank lines only do not count.
+    same lines. A text with fewer lines than a window is compared as a whole with other such texts if
+    it has ``LEAST_WORDS`` words. Shorter ones, null texts, and rows without an id stay as they are.
+    Windows of blank lines only do not count.
 
     Windows are compared by 128 bits of hash. Occurrences are first reduced to the earliest per
     window, with a partial aggregate in each task, so a passage that a third of all documents
@@ -41,12 +45,26 @@ def drop_repeated_lines(
             ),
         )
 
+    whole = F.struct(
+        F.lit(0).alias("line"),
+        F.xxhash64("_lines").alias("code"),
+        F.xxhash64(F.size("_lines"), F.reverse("_lines")).alias("check"),
+    )
     last = F.size("_lines") - window
+    long_enough = F.regexp_count("_text", F.lit(r"[^ \t-\r]+")) >= LEAST_WORDS
     windows = (
         docs.where(F.col(id_col).isNotNull())
-        .select(*rank, lines.alias("_lines"))
-        .where(last >= 0)
-        .select("_id", "_tie", F.explode(F.transform(F.sequence(F.lit(0), last), code)).alias("w"))
+        .select(*rank, lines.alias("_lines"), F.col(text_col).alias("_text"))
+        .where((last >= 0) | long_enough)
+        .select(
+            "_id",
+            "_tie",
+            F.explode(
+                F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), code)).otherwise(
+                    F.array(whole)
+                )
+            ).alias("w"),
+        )
         .where("w is not null")
         .select("w.code", "w.check", F.struct("_id", "_tie", "w.line").alias("place"))
     )
@@ -78,7 +96,7 @@ def drop_repeated_lines(
         F.zip_with(
             F.concat(F.array(F.lit(0)), cut_ends),
             F.concat(cut_starts, F.array(F.size(lines))),
-            lambda start, end: F.slice(lines, start + 1, end - start),
+            lambda start, end: F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))),
         )
     )
     joined = docs.withColumns({"_id": rank[0], "_tie": rank[1]}).join(

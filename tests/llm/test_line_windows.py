@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quarry.llm import line_windows
@@ -14,6 +16,10 @@ def expected(texts: dict) -> dict:
         text = texts[doc_id]
         lines = text.split("\n") if text is not None else []
         marked = set()
+        if len(lines) < 3 and len(re.findall(r"[^ \t-\r]+", text or "")) >= 50:
+            if tuple(lines) in seen:
+                marked = set(range(len(lines)))
+            seen.add(tuple(lines))
         for i in range(len(lines) - 2):
             window = tuple(lines[i : i + 3])
             if "".join(window).strip(" "):
@@ -37,6 +43,13 @@ def test_made_up_rows(spark):
     assert texts_of(got) == expected(texts_of(docs))
 
 
+def test_long_texts_on_one_or_two_lines(spark):
+    long, short = " ".join(f"w{k}" for k in range(50)), " ".join(f"w{k}" for k in range(49))
+    texts = [long, short, f"{long}\n{short}", f"{long}\nend", long, short, f"{long}\n{short}"]
+    got = texts_of(line_windows.drop_repeated_lines(rows.documents(spark, texts)))
+    assert list(map(got.get, range(7))) == [*texts[:4], "", short, ""]
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_given_documents(spark, data_dir, name):
     docs = rows.given(spark, f"{data_dir}/{name}")
