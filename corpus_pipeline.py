@@ -27,7 +27,10 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the weighted quality rules find bad."""
+    """Drop documents that mostly repeat themselves or that the weighted quality rules find bad.
+
+    Short documents are judged like all others: few words alone do not make a text bad.
+    """
     return _without(docs, weak_quality.judge_quality(docs).where("not good"))
 
 

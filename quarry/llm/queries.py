@@ -39,7 +39,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     windows, fails outright; the others are kept when the weighted rules find them good.
     """
     judged = weak_quality.judge_quality(_table(spark, root, "documents"))
-    failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
+    failed = (F.col("n_words") < 20) | weak_quality.too_repetitive()
     return judged.select(
         "doc_id",
         "n_words",

@@ -1,8 +1,9 @@
 """Judge text quality by weak supervision.
 
-Simple rules look at each text and vote to keep it, vote to drop it, or abstain. No rule decides
-alone: expectation-maximisation over the counts of vote patterns estimates how accurate each
-rule is, and a text is kept when the probability that it is good, given its votes, is high enough.
+Simple rules look at each text and vote to keep it, vote to drop it, or abstain. Expectation-
+maximisation over the counts of vote patterns estimates how accurate each rule is, and a text is
+kept when the probability that it is good, given its votes, is high enough. One fault decides alone:
+a text that mostly repeats itself is never good, however clean its words are.
 """
 
 from __future__ import annotations
@@ -102,6 +103,11 @@ def votes() -> dict[str, Column]:
     }
 
 
+def too_repetitive() -> Column:
+    """Whether over 30% of a text's words are in repeated windows, from its measures."""
+    return F.col("n_repeat_words") * 100 > F.col("n_words") * 30
+
+
 def fit_rules(
     patterns: np.ndarray, counts: np.ndarray, rounds: int = 50
 ) -> tuple[float, np.ndarray]:
@@ -138,7 +144,8 @@ def judge_quality(
 ) -> DataFrame:
     """Every text's measures, ``quality`` (probability that it is good) and ``good``.
 
-    One row per input row. A text without words gets the votes of an empty one and is not good
+    One row per input row. A text is good if ``quality`` reaches the threshold and it is not
+    ``too_repetitive``. A text without words gets the votes of an empty one and is not good
     once texts with words exist to compare with. The measures are computed once and kept in the
     checkpoint folder; only the distinct vote patterns, at most 3 to the number of rules, reach
     the driver.
@@ -159,6 +166,7 @@ def judge_quality(
             for r, p in zip(seen, posterior(patterns, prior, table), strict=True)
         ]
     judged = measured.join(F.broadcast(spark.createDataFrame(scores, schema)), "votes")
-    return judged.withColumn("good", F.col("quality") >= threshold).select(
+    good = (F.col("quality") >= threshold) & ~too_repetitive()
+    return judged.withColumn("good", good).select(
         id_col, *(m.split()[0] for m in MEASURES.split(", ")), "votes", "quality", "good"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tests.llm import rows
 
 
 def test_stages_keep_columns_and_take_effect(spark, data_dir):
@@ -17,3 +18,10 @@ def test_stages_keep_columns_and_take_effect(spark, data_dir):
     tokens = corpus_pipeline.tokenize(spark, docs, root)
     same = tokens.join(docs, "doc_id").where("decoded = text and n_tokens > 0 or text = ''")
     assert same.count() == before
+
+
+def test_quality_stage_drops_repetition_and_keeps_short_texts(spark):
+    clean = [f"{rows.PASSAGE} number {'abcdefghij'[n]}" for n in range(10)]
+    docs = rows.documents(spark, [*clean, "walking " * 300, "a short but proper sentence"])
+    kept = corpus_pipeline.keep_good_quality(spark, docs, "").collect()
+    assert {r["doc_id"] for r in kept} == {*range(10), 11}
