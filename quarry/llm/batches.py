@@ -14,19 +14,22 @@ from pyspark.sql.types import StructType
 BLOCK_BYTES = 1_000_000
 
 
-def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[str]]:
-    """Split ``texts`` into runs of at most ``limit`` bytes; a longer text stands alone.
-
-    Only one block at a time exists as Python strings.
-    """
+def text_runs(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Split ``texts`` into runs of at most ``limit`` bytes; a longer text stands alone."""
     start, size = 0, 0
     for end, length in enumerate(pc.binary_length(texts).to_pylist()):
         if end > start and size + length > limit:
-            yield texts.slice(start, end - start).to_pylist()
+            yield texts.slice(start, end - start)
             start, size = end, 0
         size += length
     if start < len(texts):
-        yield texts.slice(start).to_pylist()
+        yield texts.slice(start)
+
+
+def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[str]]:
+    """The runs of ``texts`` as lists; only one of them exists as Python strings at a time."""
+    for run in text_runs(texts, limit):
+        yield run.to_pylist()
 
 
 def map_texts(

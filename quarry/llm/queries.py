@@ -10,6 +10,8 @@ from quarry.llm import (
     language_evidence,
     license_index,
     line_windows,
+    middle_infill,
+    pivot_clusters,
     secret_scan,
     shingle_join,
     spaced_seeds,
@@ -159,3 +161,32 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_with_moved_middles(spark: SparkSession, root: str) -> DataFrame:
+    """How every document was cut to learn infilling, with digests of the result and of the text
+    rebuilt from it."""
+    moved = middle_infill.move_middles(_table(spark, root, "documents"))
+    original = middle_infill.original_text(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original, 256).alias("restored_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding, with how far the vectors of each cluster are from its centre."""
+    labelled, centroids = pivot_clusters.cluster_vectors(_table(spark, root, "embeddings"))
+    return pivot_clusters.describe_clusters(labelled, centroids).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
