@@ -17,6 +17,7 @@ from quarry.llm import (
     spaced_seeds,
     suffix_index,
     token_trie,
+    toxic_spans,
     weak_quality,
 )
 
@@ -190,3 +191,18 @@ def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
         "inertia",
         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
     )
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic. A fifth of the ids is held out: their labels are not
+    learned from, so they can measure the model."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxic_spans.train_model(docs, labels.where(~held_out))
+    return toxic_spans.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "spans",
+    )
