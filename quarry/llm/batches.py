@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 #: Bytes of text handled together, so that memory does not grow with the batch.
 BLOCK_BYTES = 1_000_000
 
+ArrowFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def text_runs(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Split ``texts`` into runs of at most ``limit`` bytes; a longer text stands alone."""
@@ -32,6 +34,20 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[str]
         yield run.to_pylist()
 
 
+def giving_memory_back(run: ArrowFunction) -> ArrowFunction:
+    """``run``, after which a worker returns what Arrow held for it.
+
+    Python workers stay alive between tasks and stages; without this each keeps the most memory
+    that any of its tasks took.
+    """
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return wrapped
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[list[str]], list[tuple]],
@@ -63,4 +79,5 @@ def map_texts(
                 )
                 start += len(block)
 
-    return docs.select(id_col, F.coalesce(text_col, F.lit(""))).mapInArrow(run, schema)
+    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")))
+    return texts.mapInArrow(giving_memory_back(run), schema)

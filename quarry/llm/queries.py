@@ -106,9 +106,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's tokens, and digest of the text they decode to."""
-    vocabulary = token_trie.read_vocabulary()
-    encoded = token_trie.encode_texts(_table(spark, root, "documents"), vocabulary)
-    return token_trie.decode_tokens(encoded, vocabulary).select(
+    docs, vocabulary = _table(spark, root, "documents"), token_trie.read_vocabulary()
+    return token_trie.encode_texts(docs, vocabulary, decode=True).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_texts, text_blocks
+from quarry.llm.batches import giving_memory_back, map_texts, text_blocks
 from quarry.llm.components import connected_components
 from quarry.session import cut_lineage
 
@@ -97,9 +97,9 @@ def _frequencies(docs: DataFrame, width: int, text_col: str) -> np.ndarray:
     parts = (
         docs.where(F.col(text_col).isNotNull())
         .select(text_col)
-        .mapInArrow(count, schema)
+        .mapInArrow(giving_memory_back(count), schema)
         .repartition("chunk")
-        .mapInArrow(add, schema)
+        .mapInArrow(giving_memory_back(add), schema)
         .collect()
     )
     counts = np.zeros(COUNTERS, np.int64)
@@ -192,17 +192,17 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, per
         .join(side_a.withColumnRenamed("bits", "bits_a"), "a")
         .join(side_b.withColumnRenamed("bits", "bits_b"), "b")
         .select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
-        .mapInArrow(may_match, f"a {ids}, b {ids}")
+        .mapInArrow(giving_memory_back(may_match), f"a {ids}, b {ids}")
     )
     wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    codes = docs.join(wanted, "id", "left_semi").mapInArrow(shingle, f"id {ids}, codes binary")
+    codes = docs.join(wanted, "id", "left_semi").mapInArrow(giving_memory_back(shingle), f"id {ids}, codes binary")
     return (
         likely.join(codes.toDF("a", "codes_a"), "a")
         .join(codes.toDF("b", "codes_b"), "b")
         .select("a", "b", "codes_a", "codes_b")
-        .mapInArrow(match, f"a {ids}, b {ids}")
+        .mapInArrow(giving_memory_back(match), f"a {ids}, b {ids}")
         .distinct()
     )
 

@@ -166,10 +166,12 @@ def encode_texts(
     vocabulary: Vocabulary,
     id_col: str = "doc_id",
     text_col: str = "text",
+    decode: bool = False,
 ) -> DataFrame:
     """Encode every whole text: ``id_col`` and ``ids``, one row per input row.
 
-    ``ids`` packs the token ids as little-endian unsigned 32-bit integers. A special token's text
+    With ``decode``, the column ``decoded`` holds the text that the ids stand for; doing both in
+    one step takes one vocabulary in memory instead of two. ``ids`` packs the token ids as little-endian unsigned 32-bit integers. A special token's text
     encodes to its id. Null and empty texts have no tokens. The vocabulary, a fixed table, is
     broadcast.
     """
@@ -181,9 +183,11 @@ def encode_texts(
         # One encoder for each task, so that idle Python workers hold no caches.
         nonlocal encoder
         encoder = encoder or TrieEncoder(shared.value)
-        return [(ids,) for ids in encoder.encode(texts)]
+        encoded = encoder.encode(texts)
+        return [(ids, encoder.decode(ids)) if decode else (ids,) for ids in encoded]
 
-    return map_texts(docs, compute, "ids binary", id_col, text_col)
+    outputs = "ids binary, decoded string" if decode else "ids binary"
+    return map_texts(docs, compute, outputs, id_col, text_col)
 
 
 def decode_tokens(
