@@ -17,14 +17,18 @@ LEAST_WORDS = 50
 
 
 def drop_repeated_lines(
-    docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    window: int = WINDOW,
+    least_words: int = LEAST_WORDS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Return ``docs`` with later occurrences of repeated line windows cut from ``text_col``.
 
     All columns and rows stay; a text whose every line repeats becomes empty. Documents rank by
     ``id_col``, then by a hash of their text. Rows equal in both count as one document and keep the
     same lines. A text with fewer lines than a window is compared as a whole with other such texts if
-    it has ``LEAST_WORDS`` words. Shorter ones, null texts, and rows without an id stay as they are.
+    it has ``least_words`` words. Shorter ones, null texts, and rows without an id stay as they are.
     Windows of blank lines only do not count.
 
     Windows are compared by 128 bits of hash. Occurrences are first reduced to the earliest per
@@ -51,7 +55,7 @@ def drop_repeated_lines(
         F.xxhash64(F.size("_lines"), F.reverse("_lines")).alias("check"),
     )
     last = F.size("_lines") - window
-    long_enough = F.regexp_count("_text", F.lit(r"[^ \t-\r]+")) >= LEAST_WORDS
+    long_enough = F.regexp_count("_text", F.lit(r"[^ \t-\r]+")) >= least_words
     windows = (
         docs.where(F.col(id_col).isNotNull())
         .select(*rank, lines.alias("_lines"), F.col(text_col).alias("_text"))
@@ -92,6 +96,9 @@ def drop_repeated_lines(
         ),
         lambda x: x + window,
     )
+    # The row travels as one value, so its columns may have any names.
+    text = F.col("_row").getField(text_col)
+    lines = F.split(text, "\n")
     kept = F.flatten(
         F.zip_with(
             F.concat(F.array(F.lit(0)), cut_ends),
@@ -99,10 +106,11 @@ def drop_repeated_lines(
             lambda start, end: F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))),
         )
     )
-    joined = docs.withColumns({"_id": rank[0], "_tie": rank[1]}).join(
-        marked, ["_id", "_tie"], "left"
+    cut = F.when(F.col("_marked").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    joined = docs.select(*rank, F.struct("*").alias("_row")).join(marked, ["_id", "_tie"], "left")
+    return joined.select(
+        *(
+            (cut if name == text_col else F.col("_row").getField(name)).alias(name)
+            for name in docs.columns
+        )
     )
-    return joined.withColumn(
-        text_col,
-        F.when(F.col("_marked").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")),
-    ).select(*docs.columns)

@@ -64,3 +64,11 @@ def test_repeated_ids_and_empty_table(spark):
     got = sorted(line_windows.drop_repeated_lines(docs).collect(), key=str)
     assert got == [(1, text), (1, text), (2, ""), (None, text)]
     assert line_windows.drop_repeated_lines(docs.where("doc_id > 9")).collect() == []
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["_id", "_marked", "_tie", "_row", "place", "line", "code", "a.b"]
+    data = [(n, "a\nb\nc\nd", *(f"{name}{n}" for name in names)) for n in range(2)]
+    docs = spark.createDataFrame(data, ["doc_id", "text", *names])
+    got = sorted(line_windows.drop_repeated_lines(docs).collect())
+    assert got == [data[0], (1, "", *data[1][2:])]
