@@ -9,6 +9,7 @@ overlap with few replaced words is reported if it is long enough.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import chain, repeat
 from typing import NamedTuple
 
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import map_texts
 
 WORD = re.compile(r"\w+")
+#: Pairs of positions that are looked at together.
+PAIRS = 1_000_000
+#: No text or block of items has as many words, so shifts stay positive when this is added.
+FARTHEST = 1 << 31
 #: Each mask spans 11 words and looks at those marked 1. Together they meet any overlap of
 #: 13 words in which one word is replaced, and most with two or three.
 MASKS = ("11101001011", "11010010111", "11111100000", "00000111111")
@@ -43,7 +48,7 @@ class Seeds(NamedTuple):
     tokens: np.ndarray
     starts: np.ndarray
     masks: list[list[int]]
-    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    tables: list[tuple[np.ndarray, ...]]
 
 
 def _codes(tokens: np.ndarray, mask: list[int]) -> np.ndarray:
@@ -85,7 +90,11 @@ def plant(items: list[tuple]) -> Seeds:
         places = places[np.argsort(codes[places], kind="stable")]
         maybe = np.zeros(1 << 20, bool)
         maybe[codes[places] >> np.uint64(44)] = True
-        tables.append((codes[places], places, maybe))
+        # Places that do not merely go on with the code before them, as in a repeated word.
+        before = np.maximum(places - 1, 0)
+        goes_on = (places > 0) & fits[before] & (codes[before] == codes[places])
+        fresh = places[~goes_on | (owner[before] != owner[places])]
+        tables.append((codes[places], places, codes[fresh], fresh, maybe))
     return Seeds(numbers, [key for key, _ in split], tokens, starts, masks, tables)
 
 
@@ -104,25 +113,54 @@ def _overlap(same: np.ndarray, least: int) -> tuple[int, int] | None:
     return int(starts[best]), int(equal[best]) + 1
 
 
+def _meetings(codes: np.ndarray, places: np.ndarray, own: np.ndarray, at: np.ndarray) -> Iterator:
+    """Pairs of a position in ``at`` and a place with the same code, some at a time."""
+    low = np.searchsorted(codes, own[at])
+    counts = np.searchsorted(codes, own[at], side="right") - low
+    met = counts > 0
+    if not met.any():
+        return
+    at, low, counts = at[met], low[met], counts[met]
+    ends = np.cumsum(counts)
+    cuts = np.searchsorted(ends, np.arange(PAIRS, ends[-1], PAIRS), side="right")
+    for part in np.split(np.arange(len(at)), cuts):
+        n = counts[part]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        yield np.repeat(at[part], n), places[np.repeat(low[part], n) + within]
+
+
+def _alignments(seeds: Seeds, tokens: np.ndarray) -> list[tuple[int, int]]:
+    """Item and shift, in order, wherever a seed of the item meets the text."""
+    found = []
+    for mask, table in zip(seeds.masks, seeds.tables, strict=True):
+        codes, places, fresh_codes, fresh, maybe = table
+        own = _codes(tokens, mask)
+        hits = np.flatnonzero(maybe[own >> np.uint64(44)])
+        # Where text and item both go on with one code, the positions before meet on the same shift.
+        goes_on = (hits > 0) & (own[hits] == own[hits - 1])
+        for at, place in chain(
+            _meetings(codes, places, own, hits[~goes_on]),
+            _meetings(fresh_codes, fresh, own, hits[goes_on]),
+        ):
+            item = np.searchsorted(seeds.starts, place, side="right") - 1
+            found.append(np.unique((item << 32) + (at - place + FARTHEST)))
+    if not found:
+        return []
+    item, shift = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
+    return list(zip(item.tolist(), (shift - FARTHEST).tolist(), strict=True))
+
+
 def _search(seeds: Seeds, text: str) -> list[dict]:
     words = words_of(text)
     tokens = np.fromiter(map(seeds.words.get, words, repeat(0)), np.uint64, len(words))
     if np.count_nonzero(tokens) < SHORTEST:
         return []
-    aligned: set[tuple[int, int]] = set()
-    for mask, (codes, places, maybe) in zip(seeds.masks, seeds.tables, strict=True):
-        own = _codes(tokens, mask)
-        hits = np.flatnonzero(maybe[own >> np.uint64(44)])
-        low = np.searchsorted(codes, own[hits])
-        high = np.searchsorted(codes, own[hits], side="right")
-        for at, a, b in zip(hits.tolist(), low.tolist(), high.tolist(), strict=True):
-            for place in places[a:b].tolist():
-                item = int(np.searchsorted(seeds.starts, place, side="right")) - 1
-                aligned.add((item, at - place))
     found = {}
-    for item, shift in sorted(aligned):
+    for item, shift in _alignments(seeds, tokens):
         first, end = seeds.starts[item] + shift, seeds.starts[item + 1] + shift
         a, b = max(0, int(first)), min(len(tokens), int(end))
+        if item in found and b - a <= found[item][1] - found[item][0]:
+            continue
         same = tokens[a:b] == seeds.tokens[a - shift : b - shift]
         hit = _overlap(same, min(OVERLAP, int(end - first)))
         if hit and (item not in found or hit[1] - hit[0] > found[item][1] - found[item][0]):

@@ -25,3 +25,15 @@ def test_quality_stage_drops_repetition_and_keeps_short_texts(spark):
     docs = rows.documents(spark, [*clean, "walking " * 300, "a short but proper sentence"])
     kept = corpus_pipeline.keep_good_quality(spark, docs, "").collect()
     assert {r["doc_id"] for r in kept} == {*range(10), 11}
+
+
+def test_repeated_and_missing_ids_and_an_empty_table(spark):
+    ids = [1, 1, 2, None]
+    data = [(n, f"{rows.PASSAGE} {rows.PASSAGE[::-1]}", "en", "x", 9) for n in ids]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame(data, schema)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "1", "None"]
+    for name, stage in corpus_pipeline.STAGES:
+        if name != "benchmark decontamination":
+            assert stage(spark, docs.where("false"), "").collect() == []

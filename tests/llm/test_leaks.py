@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from quarry.llm import queries, spaced_seeds
 from tests.llm import rows
@@ -59,3 +60,53 @@ def test_planted_passages(spark, data_dir):
         texts.append(" ".join(words))
     found = leaks(spark, texts, [r["text"] for r in sorted(bench)])
     assert set(found) == planted
+
+
+def longest_overlap(text, item):
+    """Length of the longest mostly equal stretch, trying every shift and every start and end."""
+    best, least = 0, min(spaced_seeds.OVERLAP, len(item))
+    for shift in range(-len(item), len(text)):
+        same = [
+            text[shift + k] == word if 0 <= shift + k < len(text) else None
+            for k, word in enumerate(item)
+        ]
+        for start, end in ((a, b) for b in range(len(item) + 1) for a in range(b - best)):
+            part = same[start:end]
+            if len(part) >= least and None not in part and part[0] and part[-1]:
+                if sum(part) >= spaced_seeds.SHARE * len(part):
+                    best = max(best, len(part))
+    return best
+
+
+def test_against_all_shifts(spark):
+    random.seed(11)
+    items = [[random.choice("abcdefgh") * 3 for _ in range(18)] for _ in range(4)]
+    items.append(["again"] * 20)
+    texts = []
+    for n in range(40):
+        text = [random.choice("abcdefgh") * 3 for _ in range(30)]
+        passage = list(items[n % 5])
+        if n % 2:
+            passage[9] = "other"
+        texts.append([*text[:10], *passage[: random.randrange(8, 20)], *text[10:]])
+    texts += [["again"] * 40, texts[0]]
+    found = leaks(spark, [" ".join(t) for t in texts], [" ".join(i) for i in items])
+    expected = {
+        (t, i): size
+        for t, text in enumerate(texts)
+        for i, item in enumerate(items)
+        if (size := longest_overlap(text, item))
+    }
+    assert {pair: end - start for pair, (start, end) in found.items()} == expected
+
+
+def test_very_repetitive_texts_and_no_rows(spark):
+    texts = ["again " * 100_000, "on and off " * 30_000]
+    started = time.monotonic()
+    found = leaks(spark, texts, ["again " * 300, "and off on " * 100, "on and off again"])
+    assert found == {(0, 0): (0, 300), (1, 1): (1, 301)}
+    assert time.monotonic() - started < 60
+    docs = rows.documents(spark, ["some text"])
+    bench = spark.createDataFrame([(1, "some text of an item")], "item_id int, text string")
+    assert spaced_seeds.find_leaks(docs.where("false"), bench).collect() == []
+    assert spaced_seeds.find_leaks(docs, bench.where("false")).collect() == []
