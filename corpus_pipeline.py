@@ -1,7 +1,9 @@
 """Prepare a document corpus for training: filter, de-duplicate, decontaminate, tokenize.
 
 ``STAGES`` lists the steps in order. Each takes the documents that the one before it kept and
-returns documents with the same columns; the last returns their tokens. ``run`` writes every
+returns documents with the same columns; the last returns their tokens. Documents are told apart by
+``doc_id``: rows that share one are dropped together, rows without one are never dropped, and an
+empty table stays empty. Null texts count as empty. ``run`` writes every
 stage's result under the session's shared folder and reads it again for the next, so a failure
 costs one stage at most.
 """
@@ -54,9 +56,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    vocabulary = token_trie.read_vocabulary()
-    encoded = token_trie.encode_texts(docs, vocabulary)
-    return token_trie.decode_tokens(encoded, vocabulary).select(
+    return token_trie.encode_texts(docs, token_trie.read_vocabulary(), decode=True).select(
         "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", "decoded"
     )
 
