@@ -31,13 +31,22 @@ def wide(c: Column | str) -> Column:
     return _col(c).cast("decimal(20,0)")
 
 
+def narrow(total: Column, what: str = "sum") -> Column:
+    """A decimal as a 64-bit integer; an error if it does not fit."""
+    low, high = (F.lit(str(n)).cast("decimal(20,0)") for n in (-(2**63), 2**63 - 1))
+    return F.when(
+        ~total.between(low, high), F.raise_error(F.lit(f"64-bit overflow in {what}"))
+    ).otherwise(total.cast("bigint"))
+
+
+def wide_sum(c: Column | str) -> Column:
+    """Sum as an aggregate that stays a decimal, for partial sums that are added up later."""
+    return F.sum(_col(c).cast("decimal(28,0)"))
+
+
 def exact_sum(c: Column | str) -> Column:
     """Sum as an aggregate; null over no values, an error if the total does not fit 64 bits.
 
     Partial sums may exceed 64 bits, so the outcome does not depend on how rows are partitioned.
     """
-    total = F.sum(_col(c).cast("decimal(24,0)"))
-    fits = total.between(F.lit(str(-(2**63))).cast("decimal(20,0)"), F.lit(str(2**63 - 1)).cast("decimal(20,0)"))
-    return F.when(~fits, F.raise_error(F.lit("64-bit overflow in sum"))).otherwise(
-        total.cast("bigint")
-    )
+    return narrow(wide_sum(c))

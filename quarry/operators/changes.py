@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.arith import exact_add, exact_sum
+from quarry.functions.arith import exact_add, narrow, wide, wide_sum
 from quarry.functions.text import INT_PATTERN, int64_or_null
 from quarry.sources.cells import CELL_COLUMNS, CELL_KEY
 
@@ -134,7 +134,7 @@ def apply_changes(
         # current cells come out of their own per-cell aggregation already partitioned on that
         # key, so the join shuffles only the batch side, never the store again.
         per_cell = ops.groupBy(*CELL_KEY).agg(
-            exact_sum(F.when(plain_inc, F.col("_delta"))).alias("_inc_sum"),
+            wide_sum(F.when(plain_inc, F.col("_delta"))).alias("_inc_sum"),
             F.count_if(plain_inc & F.col("_delta").isNotNull()).alias("_n_inc"),
             F.count_if(plain_app).alias("_n_app"),
             F.collect_list(F.when(plain_app, F.struct("change_seq", "value"))).alias("_apps"),
@@ -152,7 +152,7 @@ def apply_changes(
             *CELL_KEY,
             "_cur",
             F.coalesce("_n_cur", F.lit(0)).alias("_n_cur"),
-            F.coalesce("_inc_sum", F.lit(0).cast("bigint")).alias("_inc_sum"),
+            F.coalesce("_inc_sum", F.lit(0)).alias("_inc_sum"),
             F.coalesce("_n_inc", F.lit(0).cast("bigint")).alias("_n_inc"),
             F.coalesce("_n_app", F.lit(0).cast("bigint")).alias("_n_app"),
             F.coalesce("_apps", F.array().cast("array<struct<change_seq:bigint,value:string>>"))
@@ -171,8 +171,9 @@ def apply_changes(
             F.array_join(F.transform(F.sort_array("_apps"), lambda x: x["value"]), ""),
         )
         inc_ok = (F.col("_n_inc") > 0) & (~has_cur | cur_int.isNotNull())
-        incremented = exact_add(
-            F.coalesce(cur_int, F.lit(0).cast("bigint")), F.col("_inc_sum")
+        # Only the new value has to fit 64 bits, not the sum of the increments.
+        incremented = narrow(
+            F.coalesce(wide(cur_int), F.lit(0)) + F.col("_inc_sum"), "increment"
         ).cast("string")
         folded = F.aggregate(
             F.sort_array("_folds"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.arith import exact_sum, wide
+from quarry.functions.arith import exact_add, exact_sum, wide
 from quarry.functions.text import int64_or_null
 from quarry.operators.ordering import ranked
 
@@ -193,7 +193,7 @@ def load_listens_accumulate(stored: DataFrame, loaded: DataFrame) -> DataFrame:
         *[
             F.when(
                 has_load,
-                F.coalesce(F.col(f"_s.{c}"), zero) + F.coalesce(F.col(f"_l_{c}"), zero),
+                exact_add(F.coalesce(F.col(f"_s.{c}"), zero), F.coalesce(F.col(f"_l_{c}"), zero)),
             )
             .otherwise(F.col(f"_s.{c}"))
             .alias(c)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import changes, feed, fleet, listens, matrix, records, sales, store
+from quarry.operators import changes, feed, fleet, history, listens, matrix, records, sales, store
 from quarry.functions.text import keep_rows
 from quarry.operators.ordering import with_position
 from quarry.session import cut_lineage, run_folder, run_namespace
@@ -115,6 +115,25 @@ def apply_mutations(spark: SparkSession, root: str) -> DataFrame:
     return catalog.create_table_as(result.table, f"{namespace}.store")
 
 
+def store_version_history(
+    spark: SparkSession, root: str, destination: str | None = None
+) -> DataFrame:
+    """Every stored version and what each further change batch made of it, read back.
+
+    ``destination`` names the new history table; changes of unknown kind go to a table beside it,
+    named like it with ``_quarantine`` at the end.
+    """
+    if destination is None:
+        namespace, _ = run_namespace(spark, "store_version_history")
+        destination = f"{namespace}.history"
+    return history.record_batches(
+        read_table(spark, root, "cell_versions"),
+        read_table(spark, root, "cell_batches"),
+        destination,
+        f"{destination}_quarantine",
+    )
+
+
 def create_table_if_missing(spark: SparkSession, root: str) -> DataFrame:
     """Create the mechanics table in a namespace when missing, twice; the second is a no-op."""
     namespace, folder = run_namespace(spark, "fleet", create=False)

@@ -40,6 +40,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("change_seq", L), ("table_name", S), ("row_key", S), ("op", S), ("family", S),
         ("qualifier", S), ("value", S),
     ),
+    "cell_batches": _schema(
+        ("batch_no", I), ("change_seq", L), ("table_name", S), ("row_key", S), ("op", S),
+        ("family", S), ("qualifier", S), ("value", S),
+    ),
     "feed": _schema(
         ("seq", L), ("ts", T.TimestampType()), ("topic", S), ("kind", S), ("client", S),
         ("line", S),

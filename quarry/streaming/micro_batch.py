@@ -67,12 +67,14 @@ def run_partials(
     checkpoint: str,
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    publish: Callable[[int], None] | None = None,
 ) -> None:
     """Run ``stream`` to the end of its available input, writing ``partial(batch)`` per batch.
 
     Each batch's result lands in ``<sink>/batch_id=<id>``; ``side_outputs`` (for example a
     quarantine) land the same way under ``<sink>_<name>``. Replays overwrite their own batch.
     ``prepare`` (for example parsing) runs once per batch before the outputs share its result.
+    ``publish`` gets the id of each batch once its results are written, to bring a report up to date.
     """
     side_outputs = side_outputs or {}
 
@@ -90,6 +92,8 @@ def run_partials(
             ).partitionBy(BATCH_COLUMN).parquet(folder)
         if many:
             batch.unpersist()
+        if publish is not None:
+            publish(batch_id)
 
     query = (
         stream.writeStream.foreachBatch(write)
@@ -103,7 +107,7 @@ def run_partials(
 SNAPSHOT_COLUMN = "upto"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as err:  # the folder does not exist until something has been written
@@ -136,14 +140,14 @@ def merged_partials(
     grow with the life of the stream. Writing a snapshot replaces only its own ``upto`` partition,
     so a repeated compaction is harmless, and nothing is deleted.
     """
-    snaps = _read_or_none(spark, f"{sink}_snapshots", f"{schema}, {SNAPSHOT_COLUMN} bigint")
+    snaps = read_or_none(spark, f"{sink}_snapshots", f"{schema}, {SNAPSHOT_COLUMN} bigint")
     upto, rows = -1, None
     if snaps is not None:
         taken = _partition_ids(snaps, SNAPSHOT_COLUMN)
         if taken:
             upto = max(taken)
             rows = snaps.where(F.col(SNAPSHOT_COLUMN) == upto).drop(SNAPSHOT_COLUMN)
-    parts = _read_or_none(spark, sink, f"{schema}, {BATCH_COLUMN} bigint")
+    parts = read_or_none(spark, sink, f"{schema}, {BATCH_COLUMN} bigint")
     if parts is not None:
         # Batch ids come from the partition folder names, a file listing on the driver rather
         # than a job over the data.

@@ -13,12 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.arith import exact_sum
+from quarry.functions.arith import exact_sum, narrow, wide_sum
 from quarry.functions.text import keep_rows
-from quarry.operators import feed, listens, sales
+from quarry.operators import feed, listens
 from quarry.sources import logs
 from quarry.sources.tables import SCHEMAS
-from quarry.streaming.micro_batch import file_stream, merged_partials, run_partials
+from quarry.streaming.micro_batch import (
+    BATCH_COLUMN,
+    file_stream,
+    merged_partials,
+    read_or_none,
+    run_partials,
+)
 
 
 def _feed_stream(spark, source, glob, max_files):
@@ -104,8 +110,15 @@ def top_hashtags(
     restarts: int = 0,
     compact: bool = False,
 ) -> DataFrame:
-    """Top-k hashtags per window (tumbling, or sliding with ``slide``) from the post stream."""
+    """Top-k hashtags per window (tumbling, or sliding with ``slide``) from the post stream.
+
+    The ranked chart is stored under ``<work>/chart``, each window once. Late posts correct it: after
+    every batch the hours with windows that changed are ranked anew from the stored counts, and
+    replace their own partition. The stored chart is returned.
+    """
     win = F.window("ts", size, slide) if slide else F.window("ts", size)
+    partials, chart = f"{work}/partials", f"{work}/chart"
+    hour = F.expr("unix_seconds(window_start) div 3600")
 
     def partial(batch: DataFrame) -> DataFrame:
         tags = feed.hashtag_occurrences(batch)
@@ -113,17 +126,33 @@ def top_hashtags(
             F.col("w.start").alias("window_start"), "hashtag", "n"
         )
 
-    for _ in range(1 + restarts):
-        run_partials(_pubs_stream(spark, source, glob, max_files, ["ts", "line"]), partial,
-                     f"{work}/partials", f"{work}/checkpoint")
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start", "hashtag").agg(exact_sum("n").alias("n"))
 
-    counts = merged_partials(
-        spark, f"{work}/partials", "window_start timestamp, hashtag string, n bigint", merge,
-        compact,
-    )
-    return feed.rank_window_counts(counts, k)
+    def counts(compact: bool = False) -> DataFrame:
+        columns = "window_start timestamp, hashtag string, n bigint"
+        return merged_partials(spark, partials, columns, merge, compact)
+
+    def publish(batch_id: int) -> None:
+        written = read_or_none(
+            spark, f"{partials}/{BATCH_COLUMN}={batch_id}", "window_start timestamp"
+        )
+        if written is None:
+            return
+        changed = [r["hour"] for r in written.select(hour.alias("hour")).distinct().collect()]
+        ranked = feed.rank_window_counts(counts().where(hour.isin(changed)), k)
+        ranked.withColumn("hour", hour).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("hour").parquet(chart)
+
+    for _ in range(1 + restarts):
+        run_partials(_pubs_stream(spark, source, glob, max_files, ["ts", "line"]), partial,
+                     partials, f"{work}/checkpoint", publish=publish)
+    if compact:
+        counts(compact)
+    columns = "window_start timestamp, rank int, hashtag string, n bigint"
+    stored = read_or_none(spark, chart, f"{columns}, hour bigint")
+    return spark.createDataFrame([], columns) if stored is None else stored.drop("hour")
 
 
 def hashtag_totals(
@@ -154,23 +183,26 @@ def hit_parade(
 ) -> DataFrame:
     """The hit parade over every listening-log line the stream has delivered.
 
-    Each batch writes its per-(user, track) counter sums; invalid lines go to a quarantine.
+    Each batch writes its per-(user, track) counter sums; invalid lines go to a quarantine. Only
+    totals have to fit 64 bits, so how lines are dealt to batches does not matter.
     """
     stream = file_stream(spark, source, SCHEMAS["listen_log"], glob, max_files)
 
+    def add_up(plays: DataFrame) -> DataFrame:
+        return plays.groupBy(*listens.PAIR).agg(*(wide_sum(c).alias(c) for c in listens.COUNTERS))
+
     def partial(parsed: DataFrame) -> DataFrame:
-        return listens.merge_listens(
-            keep_rows(parsed, "is_valid").select(*logs.LISTEN_COLUMNS)
-        )
+        return add_up(keep_rows(parsed, "is_valid").select(*logs.LISTEN_COLUMNS))
 
     for _ in range(1 + restarts):
         run_partials(stream, partial, f"{work}/partials", f"{work}/checkpoint",
                      {"quarantine": logs.quarantined}, prepare=logs.parse_listen_lines)
     merged = merged_partials(
         spark, f"{work}/partials",
-        "user_id string, track_id string, local_plays bigint, radio_plays bigint, skips bigint",
-        listens.merge_listens, compact,
-    )
+        "user_id string, track_id string, local_plays decimal(38,0), radio_plays decimal(38,0), "
+        "skips decimal(38,0)",
+        add_up, compact,
+    ).withColumns({c: narrow(F.col(c)) for c in listens.COUNTERS})
     return listens.hit_parade(listens.track_stats(merged))
 
 
@@ -184,17 +216,17 @@ def revenue_by_category(
 
     def partial(parsed: DataFrame) -> DataFrame:
         valid = keep_rows(parsed, "is_valid").select(*logs.SHOP_COLUMNS)
-        return sales.revenue_by_category(valid).select("category", "revenue")
+        return valid.groupBy("category").agg(wide_sum("price").alias("revenue"))
 
     for _ in range(1 + restarts):
         run_partials(stream, partial, f"{work}/partials", f"{work}/checkpoint",
                      {"quarantine": logs.quarantined}, prepare=logs.parse_shop_lines)
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("category").agg(exact_sum("revenue").alias("revenue"))
+        return rows.groupBy("category").agg(wide_sum("revenue").alias("revenue"))
 
     return merged_partials(
-        spark, f"{work}/partials", "category string, revenue bigint", merge, compact
-    )
+        spark, f"{work}/partials", "category string, revenue decimal(38,0)", merge, compact
+    ).withColumn("revenue", narrow(F.col("revenue")))
 
 
 def topic_latest(
