@@ -48,6 +48,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", L), ("ts", T.TimestampType()), ("topic", S), ("kind", S), ("client", S),
         ("line", S),
     ),
+    "live_feed": _schema(
+        ("seq", L), ("arrived_at", T.TimestampType()), ("ts", T.TimestampType()), ("topic", S),
+        ("client", S), ("line", S),
+    ),
     "matrix_lines": _schema(("line_id", L), ("matrix", S), ("row_no", L), ("line", S)),
 }
 
