@@ -3,8 +3,8 @@
 A matrix is stored in row form ``(i bigint, values array<bigint>)``, one row per matrix row;
 several named matrices share one table with a ``matrix`` column. Row-local work (scaling, sums,
 formatting, order checks) runs as higher-order array functions inside codegen with no shuffle.
-Work that moves cells between rows (transpose, product) goes through cell form ``(i, j, v)``
-and back, so no step ever gathers a whole matrix in one task; only a single output row, whose
+A transpose goes through cell form ``(i, j, v)`` and back and a product through square tiles,
+so no step ever gathers a whole matrix in one task; only a single output row, whose
 size is fixed by the result itself, is assembled from its cells.
 
 All arithmetic is exact 64-bit: an overflow fails the job instead of wrapping, whatever the
@@ -13,18 +13,27 @@ session's ANSI setting.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.arith import exact_add, exact_multiply, exact_sum
+from quarry.functions.arith import exact_add, exact_multiply, narrow
 from quarry.functions.text import INT_PATTERN, strip_trailing_spaces
 from quarry.operators.ordering import with_position
 from quarry.session import cut_lineage
 
 ROW_COLUMNS = ["i", "values"]
 
+#: Rows and columns of a tile; its cells take half a megabyte.
+TILE = 256
+#: Up to so many cells (32 MB) the right side of a product is sent to all executors.
+BROADCAST_CELLS = 4_000_000
+CELL_TYPE = pa.decimal128(38, 0)
+
 
 def parse_matrix_lines(
     lines: DataFrame, partitions: int | None = None
@@ -158,17 +167,84 @@ def row_positions(m: DataFrame) -> DataFrame:
     return with_position(m, ["i"], "_p").select(F.col("_p").alias("i"), "values")
 
 
+def _fitting(total: Column) -> Column:
+    """A decimal total as a 64-bit integer; an error if it does not fit, or had over 38 digits."""
+    return F.coalesce(narrow(total), F.raise_error(F.lit("64-bit overflow in sum")).cast("bigint"))
+
+
+def _exact_product(a: np.ndarray, b: np.ndarray) -> pa.Array:
+    """All cells of ``a · b``, row by row, as exact decimals.
+
+    Doubles hold whole numbers up to 2**53 exactly and multiply fastest; larger products take
+    64-bit integers, and only those that could overflow take Python's unbounded ones.
+    """
+    largest = [max(int(m.max()), -int(m.min())) for m in (a, b)]
+    bound = largest[0] * largest[1] * a.shape[1]
+    if bound < 2**53:
+        cells = (a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
+    elif bound < 2**63:
+        cells = a @ b
+    else:
+        cells = a.astype(object) @ b.astype(object)
+        return pa.array([Decimal(x) for x in cells.ravel()], CELL_TYPE)
+    return pa.array(cells.ravel()).cast(CELL_TYPE)
+
+
+def _row_tiles(a: DataFrame) -> DataFrame:
+    """Up to ``TILE`` rows of one partition, cut every ``TILE`` columns: ``(t, rows, x)``.
+
+    Rows stay where they are: any of them may share a tile, since each keeps its own index.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TILE):
+                part = batch.slice(start, TILE)
+                rows = part.column(0)
+                cells = part.column(1).flatten().to_numpy(zero_copy_only=False)
+                cells = cells.reshape(len(rows), -1)
+                for t in range(0, cells.shape[1], TILE):
+                    tile = pa.array(cells[:, t : t + TILE].ravel())
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([t // TILE], pa.int64()),
+                            pa.ListArray.from_arrays([0, len(rows)], rows),
+                            pa.ListArray.from_arrays([0, len(tile)], tile),
+                        ],
+                        names=["t", "rows", "x"],
+                    )
+
+    return a.select(*ROW_COLUMNS).mapInArrow(cut, "t bigint, rows array<bigint>, x array<bigint>")
+
+
+def _column_tiles(b: DataFrame) -> DataFrame:
+    """Rows at positions 0, 1, ... as tiles of ``TILE`` rows and columns: ``(t, j, y)``."""
+    starts = F.sequence(F.lit(0), F.size("values") - 1, F.lit(TILE))
+    pieces = b.select("i", "values", F.explode(starts).alias("start")).select(
+        F.floor(F.col("i") / TILE).alias("t"),
+        F.col("start").alias("j"),
+        F.struct("i", F.slice("values", F.col("start") + 1, TILE).alias("y")).alias("piece"),
+    )
+    return pieces.groupBy("t", "j").agg(
+        F.flatten(
+            F.transform(F.sort_array(F.collect_list("piece")), lambda p: p["y"])
+        ).alias("y")
+    )
+
+
 def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     """Exact product ``a · b``; rows of ``b`` are taken in ascending index order.
 
-    Each term ``a[i][t] * b[t][j]`` is produced by joining a's cells to b's cells on ``t`` and
-    summed per ``(i, j)``; partial aggregation sums the terms of one output cell inside each
-    task, so the shuffle carries about one value per output cell per task. The join is a plain
-    equi-join: Spark broadcasts b when its measured size allows and shuffles both sides
-    otherwise. A mismatch of inner dimensions fails the job.
+    Both matrices are cut into tiles, and NumPy multiplies each pair of tiles that meet, so rows
+    of DataFrames carry whole tiles and never single terms. Where ``b`` is one tile, the rows of
+    ``a`` are never shuffled; otherwise the tiles' parts of a cell are added up in a shuffle. ``b``
+    is broadcast up to ``BROADCAST_CELLS`` cells and joined by a shuffle beyond.
+
+    Totals must fit 64 bits; what they are summed from need not, up to 38 digits. A mismatch of
+    inner dimensions fails the job.
     """
     b_rows = row_positions(b)
-    k = b_rows.agg(F.count(F.lit(1))).scalar()
+    k, m = b_rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("values")), F.lit(0))).first()
     a_checked = a.select(
         "i",
         F.when(F.size("values") == k, F.col("values"))
@@ -176,15 +252,45 @@ def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
         .cast("array<bigint>")
         .alias("values"),
     )
-    a_cells = to_cells(a_checked).select(
-        "i", F.col("j").cast("bigint").alias("t"), F.col("v").alias("x")
+    left, right = _row_tiles(a_checked), _column_tiles(b_rows)
+    if k * m <= BROADCAST_CELLS:
+        pairs = left.join(F.broadcast(right), "t")
+    else:
+        # Few blocks of rows would leave most tasks idle, so each is dealt to several tasks.
+        tasks = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        copies = -(-tasks // -(-k // TILE))
+        dealt = F.pmod(F.xxhash64(F.get("rows", F.lit(0))), F.lit(copies)).cast("int")
+        copied = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        pairs = left.withColumn("copy", dealt).join(
+            right.withColumn("copy", copied), ["t", "copy"]
+        )
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, x, j, y in zip(*batch.columns, strict=True):
+                rows = rows.values
+                tile = x.values.to_numpy().reshape(len(rows), -1)
+                cells = _exact_product(tile, y.values.to_numpy().reshape(tile.shape[1], -1))
+                ends = np.arange(len(rows) + 1, dtype=np.int32) * (len(cells) // len(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        rows,
+                        pa.array([j.as_py()] * len(rows), pa.int32()),
+                        pa.ListArray.from_arrays(ends, cells),
+                    ],
+                    names=["i", "start", "part"],
+                )
+
+    parts = pairs.select("rows", "x", "j", "y").mapInArrow(
+        multiply, "i bigint, start int, part array<decimal(38,0)>"
     )
-    b_cells = to_cells(b_rows).select(F.col("i").alias("t"), "j", F.col("v").alias("y"))
-    terms = a_cells.join(b_cells, "t")
-    cells = terms.groupBy("i", "j").agg(
-        exact_sum(exact_multiply(F.col("x"), F.col("y"))).alias("v")
+    if k <= TILE and m <= TILE:
+        return parts.select("i", F.transform("part", _fitting).alias("values"))
+    cells = parts.select("i", "start", F.posexplode("part").alias("at", "v"))
+    totals = cells.groupBy("i", (F.col("start") + F.col("at")).alias("j")).agg(
+        _fitting(F.sum("v")).alias("v")
     )
-    return from_cells(cells)
+    return from_cells(totals)
 
 
 def matrix_power(b: DataFrame, p: int) -> DataFrame:

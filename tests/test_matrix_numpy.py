@@ -48,3 +48,30 @@ def test_row_indices_need_not_start_at_zero(spark):
     shifted = spark.createDataFrame([(10, [1, 2]), (20, [3, 4])], "i bigint, values array<bigint>")
     a = _df(spark, np.array([[1, 1], [0, 2]]))
     assert (_np(matrix.matrix_multiply(a, shifted)) == np.array([[1, 1], [0, 2]]) @ b).all()
+
+
+def test_products_of_several_tiles(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    a = rng.integers(-(2**29), 2**29, size=(23, 11))
+    b = rng.integers(-(2**29), 2**29, size=(11, 9))
+    monkeypatch.setattr(matrix, "TILE", 4)
+    assert (_np(matrix.matrix_multiply(_df(spark, a), _df(spark, b))) == a @ b).all()
+    monkeypatch.setattr(matrix, "BROADCAST_CELLS", 0)
+    assert (_np(matrix.matrix_multiply(_df(spark, a), _df(spark, b))) == a @ b).all()
+
+
+@pytest.mark.parametrize("tile", [1, 256])
+def test_only_totals_have_to_fit_64_bits(spark, monkeypatch, tile):
+    monkeypatch.setattr(matrix, "TILE", tile)
+    big = 2**62
+    a = _df(spark, np.array([[big, big, 1]]))
+    total = matrix.matrix_multiply(a, _df(spark, np.array([[4], [-4], [7]])))
+    assert [r["values"] for r in total.collect()] == [[7]]
+    with pytest.raises(Exception, match="overflow"):
+        matrix.matrix_multiply(a, _df(spark, np.array([[1], [1], [0]]))).collect()
+
+
+def test_inner_dimensions_must_agree(spark):
+    a, b = _df(spark, np.ones((2, 3), int)), _df(spark, np.ones((2, 2), int))
+    with pytest.raises(Exception, match="inner dimensions differ"):
+        matrix.matrix_multiply(a, b).collect()
