@@ -11,13 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import changes, feed, fleet, history, listens, matrix, records, sales, store
+from quarry.operators import (
+    basket,
+    changes,
+    feed,
+    fleet,
+    history,
+    journeys,
+    listens,
+    matrix,
+    records,
+    sales,
+    store,
+)
 from quarry.functions.text import keep_rows
 from quarry.operators.ordering import with_position
 from quarry.session import cut_lineage, run_folder, run_namespace
-from quarry.sources import catalog, cells, logs
-from quarry.sources.tables import read_table
-from quarry.streaming import pipelines
+from quarry.sources import catalog, cells, logs, recovery
+from quarry.sources.tables import SCHEMAS, read_table
+from quarry.streaming import pipelines, tracing
+from quarry.streaming.micro_batch import file_stream
 
 DEFAULT_YEAR_SHOP = 2019
 DEFAULT_YEAR_FLEET = 2020
@@ -270,6 +283,16 @@ def ingest_listen_log(spark: SparkSession, root: str) -> DataFrame:
     return valid
 
 
+def recover_quarantined_listens(spark: SparkSession, root: str) -> DataFrame:
+    """Store the log, then move quarantined lines that only had wrong separators to the plays."""
+    parsed = logs.parse_listen_lines(read_table(spark, root, "listen_log"))
+    namespace, folder = run_namespace(spark, "recovery")
+    logs.ingest_log(parsed, f"{folder}/lines", logs.LISTEN_COLUMNS, namespace, "listen_log")
+    return recovery.recover_listens(
+        spark, f"{namespace}.listen_log_quarantine", f"{namespace}.listen_log_valid"
+    )
+
+
 def log_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Per file of the listening and shop logs: lines, valid lines and quarantined lines."""
     listen = logs.quality_by_file(
@@ -512,6 +535,11 @@ def weighted_average_price(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def also_bought(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every product, the k others that most of its buyers also bought."""
+    return basket.also_bought(read_table(spark, root, "sale_records"), k)
+
+
 # --- shop log ----------------------------------------------------------------------------
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
@@ -617,6 +645,14 @@ def stream_ingest_feed(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def vehicle_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """Sightings streamed into a tracing table, and every vehicle's stops read from it."""
+    namespace, folder = run_namespace(spark, "tracing")
+    events = file_stream(spark, root, SCHEMAS["events"], "events.parquet")
+    traced = tracing.trace_vehicles(events, f"{namespace}.sightings", f"{folder}/checkpoint")
+    return journeys.vehicle_journeys(traced)
+
+
 def stream_window_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Per 4-second window: points, points inside the unit circle and four times their share."""
     return _stream(pipelines.window_ratio, spark, root, "stream_window_ratio", "feed.parquet")

@@ -52,6 +52,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", L), ("arrived_at", T.TimestampType()), ("ts", T.TimestampType()), ("topic", S),
         ("client", S), ("line", S),
     ),
+    "events": _schema(
+        ("event_id", L), ("ts", T.TimestampType()), ("user_id", L), ("event_type", S),
+        ("value", D), ("props", S),
+    ),
     "matrix_lines": _schema(("line_id", L), ("matrix", S), ("row_no", L), ("line", S)),
 }
 
