@@ -9,7 +9,7 @@ import re
 import pytest
 from tokenizers import Tokenizer
 
-from quarry.llm import queries
+from quarry.llm import license_index, license_texts, queries
 from tests.llm import rows
 
 
@@ -157,3 +157,27 @@ def test_empty_table(spark, scratch, query):
     root = f"{scratch}/none"
     rows.documents(spark, []).write.mode("overwrite").parquet(f"{root}/documents.parquet")
     assert query(spark, root).collect() == []
+
+
+def test_whole_notices_are_measured(spark):
+    """Texts made up for the test: a whole notice, a cut one, a name twice and near misses."""
+    cut = license_texts.MIT.split("The above")[0]
+    texts = [f"Copyright\n{license_texts.MIT}", cut, "CC BY, cc-by by cc", "by cc", "", None]
+    docs = rows.documents(spark, texts + texts[:1])
+    found = license_index.find_licenses(docs).orderBy("doc_id").collect()
+    got = [[(x["label"], x["start"], round(x["coverage"], 2)) for x in r["licenses"]] for r in found]
+    words = [len(license_index._notice_words(t)) for t in (cut, license_texts.MIT)]
+    whole = [("mit", 1, 1.0)]
+    names = [("cc-by", 0, 1.0), ("cc-by", 2, 1.0)]
+    part = [("mit", 0, round(words[0] / words[1], 2))]
+    assert got == [whole, part, names, [], [], [], whole]
+
+
+def test_index_lists_the_words_that_fewest_texts_have(spark):
+    """Texts made up for the test."""
+    notices = [license_index.Notice("x", "one two three four")]
+    docs = rows.documents(spark, ["one two", "one two three", "ONE four four", None, "five"])
+    assert license_index.count_texts(docs, notices) == {"one": 3, "two": 2, "three": 1, "four": 1}
+    both = rows.documents(spark, ["one two three four one two three four", "one two three x four"])
+    found = license_index.find_licenses(both, notices).orderBy("doc_id").collect()
+    assert [[x["start"] for x in r["licenses"]] for r in found] == [[0, 4], []]
