@@ -8,12 +8,12 @@ inside each map task before it reaches the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.arith import exact_add, exact_sum, wide
 from quarry.functions.text import int64_or_null
-from quarry.operators.ordering import ranked
+from quarry.operators.ordering import ranked, with_position
 
 COUNTERS = ["local_plays", "radio_plays", "skips"]
 PAIR = ["user_id", "track_id"]
@@ -55,6 +55,38 @@ def log_day() -> Column:
     return F.when(day != "", day)
 
 
+def daily_chart_moves(plays_with_src: DataFrame) -> DataFrame:
+    """The hit parade of every day, with how each track moved.
+
+    ``day, rank, track_id, listeners, score`` as in a chart of that day's lines alone;
+    ``previous_rank`` the day before, null if the track was not charted then; ``best_rank`` and
+    ``days_charted`` up to and including the day. Lines from files outside a day folder are left
+    out. All charts are ranked in one order over all days, so a day with very many tracks is spread
+    over many tasks.
+    """
+    dated = plays_with_src.withColumn("day", log_day().try_cast("date")).dropna(subset="day")
+    # A track on a day is what the statistics are about, so the pair stands in for the track.
+    by_day = dated.withColumn("track_id", F.struct("day", "track_id"))
+    stats = track_stats(merge_listens(by_day)).where(F.col("listeners") > 0)
+    charts = with_position(
+        stats.select("track_id.*", "listeners", "score"),
+        ["day", F.desc("listeners"), F.desc("score"), "track_id"],
+    )
+    first = charts.groupBy("day").agg(F.min("pos").alias("first"))
+    so_far = Window.partitionBy("track_id").orderBy("day")
+    yesterday = F.lag("day").over(so_far) == F.date_sub("day", 1)
+    return (
+        charts.join(F.broadcast(first), "day")  # one row per calendar day
+        .withColumn("rank", (F.col("pos") - F.col("first") + 1).cast("int"))
+        .select(
+            "day", "rank", "track_id", "listeners", "score",
+            F.when(yesterday, F.lag("rank").over(so_far)).alias("previous_rank"),
+            F.min("rank").over(so_far).alias("best_rank"),
+            F.row_number().over(so_far).alias("days_charted"),
+        )
+    )
+
+
 def listener_retention(plays_with_src: DataFrame) -> DataFrame:
     """Users per day of first listening and number of days until they listened again.
 

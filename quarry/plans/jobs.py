@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import (
+    assignment,
     basket,
     changes,
+    erasure,
     feed,
     fleet,
     history,
     journeys,
+    links,
     listens,
     matrix,
     records,
@@ -265,6 +268,49 @@ def update_owner_address(spark: SparkSession, root: str) -> DataFrame:
     return catalog.create_table_as(updated, f"{namespace}.owners")
 
 
+def rebalance_mechanics(spark: SparkSession, root: str) -> DataFrame:
+    """All vehicles shared evenly among the mechanics with as few moves as possible."""
+    return assignment.rebalance_mechanics(
+        read_table(spark, root, "vehicles"), read_table(spark, root, "mechanics")
+    )
+
+
+def broken_links(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that vehicles, sales and products refer to but that their target tables lack."""
+    vehicles, products = read_table(spark, root, "vehicles"), read_table(spark, root, "product_dim")
+    owners = fleet.owner_records(_current(spark, root))
+    return links.broken_links(
+        {
+            "vehicle_model": (vehicles, "model_id", read_table(spark, root, "vehicle_models")),
+            "vehicle_mechanic": (vehicles, "mechanic_id", read_table(spark, root, "mechanics")),
+            "vehicle_owner": (fleet.vehicle_owner_pairs(vehicles), "owner_id", owners),
+            "sale_product": (read_table(spark, root, "sale_records"), "product_id", products),
+            "product_category": (products, "category_id", read_table(spark, root, "category_dim")),
+        }
+    )
+
+
+def forget_owners(
+    spark: SparkSession, root: str, store_table: str | None = None, vehicle_table: str | None = None
+) -> DataFrame:
+    """Erase owners who asked for it from the store's history and the vehicles; one receipt each.
+
+    ``store_table`` and ``vehicle_table`` name the new tables without these owners.
+    """
+    if store_table is None or vehicle_table is None:
+        namespace, _ = run_namespace(spark, "forget_owners")
+        store_table = store_table or f"{namespace}.cell_versions"
+        vehicle_table = vehicle_table or f"{namespace}.vehicles"
+    erased = erasure.forget_owners(
+        read_table(spark, root, "cell_versions"),
+        read_table(spark, root, "vehicles"),
+        erasure.erasure_requests(_changes(spark, root)),
+    )
+    catalog.create_table_as(erased.versions, store_table)
+    catalog.create_table_as(erased.vehicles, vehicle_table)
+    return erased.receipts
+
+
 # --- listening log -----------------------------------------------------------------------
 
 def _plays(spark: SparkSession, root: str) -> DataFrame:
@@ -366,6 +412,13 @@ def listening_by_day(spark: SparkSession, root: str) -> DataFrame:
     return listens.listening_by_day(keep_rows(parsed, "is_valid"))
 
 
+def daily_chart_moves(spark: SparkSession, root: str) -> DataFrame:
+    """The hit parade of every day, with each track's rank the day before and its best so far."""
+    parsed = logs.parse_listen_lines(read_table(spark, root, "listen_log"))
+    parsed = parsed.select("src", *logs.LISTEN_COLUMNS[1:], "is_valid")
+    return listens.daily_chart_moves(keep_rows(parsed, "is_valid"))
+
+
 def listener_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many listeners of each first day come back on each later day."""
     parsed = logs.parse_listen_lines(read_table(spark, root, "listen_log"))
