@@ -29,9 +29,8 @@ def vehicle_journeys(sightings: DataFrame) -> DataFrame:
     stops = (
         pieces.withColumn("moved", moved.cast("long"))
         .withColumn("stop", F.sum("moved").over(within))
-        .groupBy("vehicle_id", "piece", "stop")
+        .groupBy("vehicle_id", "piece", "stop", "place")
         .agg(
-            F.min("place").alias("place"),
             F.min("seen_at").alias("first_seen"),
             F.max("seen_at").alias("last_seen"),
             F.count(F.lit(1)).alias("n_sightings"),
@@ -58,9 +57,8 @@ def vehicle_journeys(sightings: DataFrame) -> DataFrame:
     )
     return (
         stops.join(before, ["vehicle_id", "piece"])
-        .groupBy("vehicle_id", (F.col("before") + F.col("stop")).alias("stop_no"))
+        .groupBy("vehicle_id", (F.col("before") + F.col("stop")).alias("stop_no"), "place")
         .agg(
-            F.min("place").alias("place"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("n_sightings").alias("n_sightings"),
