@@ -62,10 +62,9 @@ def keep_rows(df, flag: str, keep: bool = True):
 
     A plain ``where`` on a parsed column is pushed below the projection that parses, so the
     optimizer would split and match each line once for the filter and again for the columns.
-    Passing each row through a zero-or-one element array keeps the parse to one evaluation
-    per row and still runs inside the same stage.
+    Unpacking an array that only wanted rows have keeps the parse to one evaluation per row, and
+    leaves all of it in generated code, which a lambda over the array would not.
     """
     cols = [c for c in df.columns if c != flag]
     wanted = F.col(flag) if keep else ~F.col(flag)
-    one = F.array(F.struct(*[F.col(c) for c in cols], wanted.alias("_keep")))
-    return df.select(F.inline(F.filter(one, lambda r: r["_keep"]))).drop("_keep")
+    return df.select(F.inline(F.when(wanted, F.array(F.struct(*[F.col(c) for c in cols])))))
