@@ -55,18 +55,21 @@ def log_day() -> Column:
     return F.when(day != "", day)
 
 
-def daily_chart_moves(plays_with_src: DataFrame) -> DataFrame:
+def daily_chart_moves(plays_with_src: DataFrame, partitions: int | None = None) -> DataFrame:
     """The hit parade of every day, with how each track moved.
 
     ``day, rank, track_id, listeners, score`` as in a chart of that day's lines alone;
     ``previous_rank`` the day before, null if the track was not charted then; ``best_rank`` and
     ``days_charted`` up to and including the day. Lines from files outside a day folder are left
     out. All charts are ranked in one order over all days, so a day with very many tracks is spread
-    over many tasks.
+    over many tasks. Few users play a track twice on a day, so adding up plays hardly makes them
+    fewer: with ``partitions``, they are dealt to that many tasks first, which bounds what one holds.
     """
     dated = plays_with_src.withColumn("day", log_day().try_cast("date")).dropna(subset="day")
     # A track on a day is what the statistics are about, so the pair stands in for the track.
-    by_day = dated.withColumn("track_id", F.struct("day", "track_id"))
+    by_day = dated.select("user_id", F.struct("day", "track_id").alias("track_id"), *COUNTERS)
+    if partitions:
+        by_day = by_day.repartition(partitions, *PAIR)
     stats = track_stats(merge_listens(by_day)).where(F.col("listeners") > 0)
     charts = with_position(
         stats.select("track_id.*", "listeners", "score"),

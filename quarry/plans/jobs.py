@@ -38,6 +38,8 @@ from quarry.streaming.micro_batch import file_stream
 DEFAULT_YEAR_SHOP = 2019
 DEFAULT_YEAR_FLEET = 2020
 DEFAULT_AS_OF_VERSION = 1751328000000
+#: Log lines that one task adds up where most are sums of their own.
+PLAYS_PER_TASK = 250_000
 
 
 # --- wide-column store -------------------------------------------------------------------
@@ -414,9 +416,10 @@ def listening_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_chart_moves(spark: SparkSession, root: str) -> DataFrame:
     """The hit parade of every day, with each track's rank the day before and its best so far."""
-    parsed = logs.parse_listen_lines(read_table(spark, root, "listen_log"))
-    parsed = parsed.select("src", *logs.LISTEN_COLUMNS[1:], "is_valid")
-    return listens.daily_chart_moves(keep_rows(parsed, "is_valid"))
+    log = read_table(spark, root, "listen_log")
+    parsed = logs.parse_listen_lines(log).select("src", *logs.LISTEN_COLUMNS[1:], "is_valid")
+    partitions = 1 + log.count() // PLAYS_PER_TASK  # Parquet files know their number of rows
+    return listens.daily_chart_moves(keep_rows(parsed, "is_valid"), partitions)
 
 
 def listener_retention(spark: SparkSession, root: str) -> DataFrame:

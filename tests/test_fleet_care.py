@@ -138,3 +138,17 @@ def test_daily_charts_job(spark, root):
         before = (day, ranks)
     got = jobs.daily_chart_moves(spark, root).collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want and want
+
+
+def test_daily_charts_deal_plays_by_volume(spark, root, monkeypatch):
+    want, dealt = set(jobs.daily_chart_moves(spark, root).collect()), []
+    moves = jobs.listens.daily_chart_moves
+
+    def spy(plays, partitions):
+        dealt.append(partitions)
+        return moves(plays, partitions)
+
+    monkeypatch.setattr(jobs.listens, "daily_chart_moves", spy)
+    monkeypatch.setattr(jobs, "PLAYS_PER_TASK", 700)
+    assert set(jobs.daily_chart_moves(spark, root).collect()) == want
+    assert dealt == [1 + read_table(spark, root, "listen_log").count() // 700] and dealt[0] > 1
