@@ -34,6 +34,15 @@ BROADCAST_IDS = 1_000_000
 _FACTORS = np.array([0x9E3779B97F4A7C15 * (2 * k + 1) % 2**64 for k in range(64)], np.uint64)
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """A chunk of counters in the fewest bytes each that hold its largest."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // CHUNK}").astype(np.int64)
+
+
 class _Codes(dict):
     """Stable 64-bit code of each word, remembered for the words of a block."""
 
@@ -78,18 +87,18 @@ def _frequencies(docs: DataFrame, width: int, text_col: str) -> np.ndarray:
                     np.add.at(counts, buckets.astype(np.int64), 1)
         for at in range(0, COUNTERS, CHUNK):
             yield pa.RecordBatch.from_pydict(
-                {"chunk": pa.array([at], pa.int32()), "counts": [counts[at : at + CHUNK].tobytes()]}
+                {"chunk": pa.array([at], pa.int32()), "counts": [_pack(counts[at : at + CHUNK])]}
             )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                sums[at] = sums.get(at, np.int64(0)) + np.frombuffer(part, np.int32)
+                sums[at] = sums.get(at, 0) + _unpack(part)
         yield pa.RecordBatch.from_pydict(
             {
                 "chunk": pa.array(list(sums), pa.int32()),
-                "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary()),
+                "counts": pa.array(map(_pack, sums.values()), pa.binary()),
             }
         )
 
@@ -104,7 +113,7 @@ def _frequencies(docs: DataFrame, width: int, text_col: str) -> np.ndarray:
     )
     counts = np.zeros(COUNTERS, np.int64)
     for at, part in parts:
-        counts[at : at + CHUNK] = np.frombuffer(part, np.int64)
+        counts[at : at + CHUNK] = _unpack(part)
     usual = counts.mean()
     often = counts > usual + 6 * math.sqrt(usual) + 4
     return np.where(often, np.log2(np.maximum(counts, 1)), 0).astype(np.uint8)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from quarry.llm import components, shingle_join
@@ -83,6 +84,15 @@ def test_given_documents(spark, data_dir, name):
     check(rows.given(spark, f"{data_dir}/{name}"), 4, 85)
 
 
+@pytest.mark.parametrize("largest, width", [(0, 1), (255, 1), (256, 2), (70_000, 4), (2**40, 8)])
+def test_counters_travel_in_few_bytes(largest, width):
+    counts = np.arange(shingle_join.CHUNK) % 200 % (largest + 1)
+    counts[5] = largest
+    packed = shingle_join._pack(counts)
+    assert len(packed) == width * len(counts)
+    assert (shingle_join._unpack(packed) == counts).all()
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "a b c d e f g"
     data = [(1, text), (1, text), (3, text), (None, text), (4, "")]
