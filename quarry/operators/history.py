Store history: each batch works only on the rows it names

Symptom: store_version_history shuffled 291 MB to apply eight change batches to a store of 784,328 stored versions.
Evidence: every batch shuffled all cells of the store that any batch names: once to apply the changes, again for the deletes, and twice more to find what differed, though a batch names about a fifth of them.
Fix: the cells carry the numbers of the batches that name their row, so a batch picks its own without a join; what earlier batches recorded is laid over them from the history table. The store is no longer written anew after each batch.
Effect: at 1 GB of input CPU 1016 -> 828 s, shuffle 2.82 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.70 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 271 -> 252 MB; at 6 GB of input CPU 3652 -> 2600 s, shuffle 23.39 -> 9.19 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 4.08 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 921 -> 779 s, shuffle 2.79 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.68 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 271 -> 252 MB.

@@ -53,7 +53,8 @@ def record_batches(
     Creates the table ``history`` from all stored ``versions`` and appends to it after each batch;
     the batch at position p gets the greatest stored version plus p. Changes of unknown kind go to
     the new table ``quarantine``; an increment that a cell refuses leaves it as it was. Only rows that
-    some batch names take part in the work for each batch, however large the store is.
+    some batch names take part in the work, however large the store is, and in each batch only the
+    rows it names: their cells as they first stood, overlaid with what earlier batches recorded.
     """
     spark = versions.sparkSession
     known = F.coalesce(F.col("op").isin(*KINDS), F.lit(False))
@@ -63,12 +64,17 @@ def record_batches(
 
     last = versions.agg(F.max("version")).first()[0] or 0
     row = ["table_name", "row_key"]
-    named = batches.where(known).select(*row).distinct()
-    store = cut_lineage(current_table(versions).join(named, row, "left_semi"))
+    named = batches.where(known).groupBy(*row).agg(F.collect_set("batch_no").alias("named_by"))
+    first = cut_lineage(current_table(versions).join(named, row)).withColumns(
+        {"version": F.lit(last).cast("bigint"), "deleted": F.lit(False)}
+    )
     numbers = sorted(r["batch_no"] for r in batches.select("batch_no").distinct().collect())
     for position, number in enumerate(numbers, 1):
         batch = batches.where(F.col("batch_no") == number).drop("batch_no")
-        after = cut_lineage(apply_changes(store, batch).table.select(*CELL_COLUMNS))
-        changed_cells(store, after, last + position).write.mode("append").saveAsTable(history)
-        store = after
+        stored = first.where(F.array_contains("named_by", number)).select(*HISTORY_COLUMNS)
+        recorded = spark.table(history).where(F.col("version") > last)
+        recorded = cut_lineage(recorded.join(batch.select(*row), row, "left_semi"))
+        before = store_as_of(stored.unionByName(recorded))
+        after = apply_changes(before, batch).table.select(*CELL_COLUMNS)
+        changed_cells(before, after, last + position).write.mode("append").saveAsTable(history)
     return spark.table(history)

@@ -46,6 +46,40 @@ def test_made_up_batches(spark):
     assert [r.change_seq for r in spark.table(f"{name}_quarantine").collect()] == [2]
 
 
+def test_a_batch_takes_only_the_rows_it_names(spark, monkeypatch):
+    cells = [("r", "a", "1", 5), ("r", "b", None, 4), ("s", "a", "7", 6), ("s", "a", "7", 6)]
+    versions = spark.createDataFrame(
+        [("t", row, "f", q, v, n) for row, q, v, n in cells], SCHEMAS["cell_versions"]
+    )
+    batch = [
+        (1, 1, "t", "r", "delete", "f", "a", None),
+        (1, 2, "t", "r", "put", "f", "c", "2"),
+        (2, 3, "t", "s", "append", "f", "a", None),
+        (3, 4, "t", "r", "increment", "f", "a", "3"),
+        (3, 5, "t", "r", "put", "f", "b", None),
+    ]
+    batches = spark.createDataFrame(batch, SCHEMAS["cell_batches"])
+    taken = []
+
+    def watched(current, batch):
+        taken.append(sorted((r.row_key, r.qualifier, r.value) for r in current.collect()))
+        return changes.apply_changes(current, batch)
+
+    monkeypatch.setattr(history, "apply_changes", watched)
+    name = f"history_{uuid.uuid4().hex[:8]}"
+    found = history.record_batches(versions, batches, name, f"{name}_quarantine")
+    assert taken == [
+        [("r", "a", "1"), ("r", "b", None)],
+        [("s", "a", "7")],
+        [("r", "b", None), ("r", "c", "2")],
+    ]
+    rows = sorted(
+        (r.version, r.row_key, r.qualifier, r.value, r.deleted)
+        for r in found.where("version > 6").collect()
+    )
+    assert rows == [(7, "r", "a", None, True), (7, "r", "c", "2", False), (9, "r", "a", "3", False)]
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_given_batches(spark, data_dir, name):
     root = f"{data_dir}/{name}"
