@@ -139,9 +139,12 @@ def merged_partials(
     first written as a new snapshot ``<sink>_snapshots/upto=<last batch>``, so that reads need not
     grow with the life of the stream. Writing a snapshot replaces only its own ``upto`` partition,
     so a repeated compaction is harmless, and nothing is deleted.
+
+    A snapshot and the partial result of one batch each hold one row per key, so either of them
+    alone is the answer as it was written; only several are merged.
     """
     snaps = read_or_none(spark, f"{sink}_snapshots", f"{schema}, {SNAPSHOT_COLUMN} bigint")
-    upto, rows = -1, None
+    upto, rows, several = -1, None, False
     if snaps is not None:
         taken = _partition_ids(snaps, SNAPSHOT_COLUMN)
         if taken:
@@ -157,15 +160,16 @@ def merged_partials(
             fresh = parts.where(
                 (F.col(BATCH_COLUMN) > upto) & (F.col(BATCH_COLUMN) <= last_batch)
             ).drop(BATCH_COLUMN)
-            combined = fresh if rows is None else rows.unionByName(fresh)
+            several = rows is not None or len(batches) > 1
+            rows = fresh if rows is None else rows.unionByName(fresh)
             if compact:
-                merge(combined).withColumn(SNAPSHOT_COLUMN, F.lit(last_batch)).write.mode(
+                merged = merge(rows) if several else rows
+                merged.withColumn(SNAPSHOT_COLUMN, F.lit(last_batch)).write.mode(
                     "overwrite"
                 ).option("partitionOverwriteMode", "dynamic").partitionBy(
                     SNAPSHOT_COLUMN
                 ).parquet(f"{sink}_snapshots")
                 return merged_partials(spark, sink, schema, merge)
-            rows = combined
     if rows is None:
         rows = spark.createDataFrame([], schema)
-    return merge(rows)
+    return merge(rows) if several else rows

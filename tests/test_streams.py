@@ -9,7 +9,7 @@ import pytest
 
 from quarry.operators import feed, listens, sales
 from quarry.sources import logs
-from quarry.sources.tables import read_table
+from quarry.sources.tables import SCHEMAS, read_table
 from quarry.streaming import pipelines
 from tests.compare import as_multiset, diff
 
@@ -83,6 +83,24 @@ def test_revenue_stream(spark, root, scratch):
     _same(got, sales.revenue_by_category(valid).select("category", "revenue"))
 
 
+def test_result_of_one_batch_is_not_merged_again(spark, scratch, capsys):
+    # Made-up log lines, one of them twice, and a null line.
+    lines = ["1_1_2020 s 5 p c", "1_1_2020 s 5 p c", "2_1_2020 s 7 p ", None, "3_1_2020 s 1 q c"]
+    rows = [(n, "f", line) for n, line in enumerate(lines)]
+    base = f"{scratch}/one-batch-{uuid.uuid4().hex[:8]}"
+    log = spark.createDataFrame(rows, SCHEMAS["shop_log"])
+    log.repartition(3).write.parquet(f"{base}/in")
+    want = {row.category: row.revenue for row in sales.revenue_by_category(logs.valid_sales(log)).collect()}
+    for files, compact, merges in ((None, False, False), (1, False, True), (1, True, False)):
+        work = f"{base}/work-{files}-{compact}"
+        found = pipelines.revenue_by_category(
+            spark, f"{base}/in", work, max_files=files, compact=compact
+        )
+        found.explain()
+        assert ("Exchange" in capsys.readouterr().out) == merges
+        assert {row.category: row.revenue for row in found.collect()} == want
+
+
 def test_live_windows_close_once_and_fold_with_state(spark, scratch):
     import datetime as dt
 
