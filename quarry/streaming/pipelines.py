@@ -176,32 +176,44 @@ def hashtag_totals(
     )
 
 
-def hit_parade(
+def _add_up_plays(plays: DataFrame) -> DataFrame:
+    return plays.groupBy(*listens.PAIR).agg(*(wide_sum(c).alias(c) for c in listens.COUNTERS))
+
+
+def count_plays(
     spark: SparkSession, source: str, work: str, glob: str | None = None,
     max_files: int | None = None, restarts: int = 0,
-    compact: bool = False,
-) -> DataFrame:
-    """The hit parade over every listening-log line the stream has delivered.
+) -> None:
+    """Take in the listening-log lines that have arrived, for a later ``hit_parade`` to rank.
 
     Each batch writes its per-(user, track) counter sums; invalid lines go to a quarantine. Only
     totals have to fit 64 bits, so how lines are dealt to batches does not matter.
     """
     stream = file_stream(spark, source, SCHEMAS["listen_log"], glob, max_files)
 
-    def add_up(plays: DataFrame) -> DataFrame:
-        return plays.groupBy(*listens.PAIR).agg(*(wide_sum(c).alias(c) for c in listens.COUNTERS))
-
     def partial(parsed: DataFrame) -> DataFrame:
-        return add_up(keep_rows(parsed, "is_valid").select(*logs.LISTEN_COLUMNS))
+        return _add_up_plays(keep_rows(parsed, "is_valid").select(*logs.LISTEN_COLUMNS))
 
     for _ in range(1 + restarts):
         run_partials(stream, partial, f"{work}/partials", f"{work}/checkpoint",
                      {"quarantine": logs.quarantined}, prepare=logs.parse_listen_lines)
+
+
+def hit_parade(
+    spark: SparkSession, source: str, work: str, glob: str | None = None,
+    max_files: int | None = None, restarts: int = 0,
+    compact: bool = False,
+) -> DataFrame:
+    """The hit parade over every listening-log line the stream has delivered.
+
+    Ranking reads all counts kept so far; ``count_plays`` takes lines in without it.
+    """
+    count_plays(spark, source, work, glob, max_files, restarts)
     merged = merged_partials(
         spark, f"{work}/partials",
         "user_id string, track_id string, local_plays decimal(38,0), radio_plays decimal(38,0), "
         "skips decimal(38,0)",
-        add_up, compact,
+        _add_up_plays, compact,
     ).withColumns({c: narrow(F.col(c)) for c in listens.COUNTERS})
     return listens.hit_parade(listens.track_stats(merged))
 
